@@ -39,8 +39,15 @@ class Scope:
 
     @staticmethod
     def day(day: str | dt.date) -> "Scope":
-        start, end = day_bounds(as_date(day))
-        return Scope("day", start, end)
+        return Scope.days_between(day, day)
+
+    @staticmethod
+    def days_between(first: str | dt.date, last: str | dt.date) -> "Scope":
+        """Whole UTC days ``first`` to ``last``, both included."""
+        lo, hi = as_date(first), as_date(last)
+        if hi < lo:
+            raise ValueError(f"empty day range: {lo} .. {hi}")
+        return Scope("day", day_bounds(lo)[0], day_bounds(hi)[1])
 
     @staticmethod
     def previous_day(as_of: str | dt.date | None = None) -> "Scope":
@@ -56,7 +63,8 @@ class Scope:
         """The whole UTC days this scope covers; only day scopes cover whole days."""
         if self.kind != "day":
             raise ValueError("only a day scope covers whole days")
-        return [self.start.date()]
+        n = (self.end - self.start).days
+        return [self.start.date() + dt.timedelta(days=i) for i in range(n)]
 
     def predicate(self, t: str | Column) -> Column:
         """Row filter on a parsed (timestamp) time column."""

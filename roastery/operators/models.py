@@ -20,59 +20,98 @@ from roastery.schemas import EVENT_DATE, MONEY, PRICE
 FULL = Scope.full()
 
 
-def _all_present(*cols: str) -> Column:
+def event_time(df: DataFrame, column: str) -> Column:
+    """The parsed time of ``column``: raw text is parsed, a stored timestamp is kept."""
+    if df.schema[column].dataType.simpleString() == "string":
+        return parse_time(column)
+    return F.col(column).cast("timestamp")
+
+
+def all_present(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
 
 
-def dim_store(outlets: DataFrame, scope: Scope = FULL) -> DataFrame:
-    """Stores that have a location; ``store_id`` is not checked."""
-    df = outlets.select(
+def store_rows(outlets: DataFrame) -> DataFrame:
+    """Every outlets row typed: location after null tokens, creation time parsed."""
+    return outlets.select(
         F.col("store_id").cast("long"),
         null_if_token("store_location").alias("store_location"),
-        parse_time("created_at").alias("created_at"),
+        event_time(outlets, "created_at").alias("created_at"),
     )
-    return df.where(scope.predicate("created_at") & _all_present("store_location"))
 
 
-def dim_product(menu: DataFrame, scope: Scope = FULL) -> DataFrame:
-    """Products with a category, type, name and price; ``product_id`` is not checked."""
-    df = menu.select(
+def product_rows(menu: DataFrame) -> DataFrame:
+    """Every menu row typed: text after null tokens, creation time parsed."""
+    return menu.select(
         F.col("product_id").cast("long"),
         null_if_token("product_category").alias("product_category"),
         null_if_token("product_type").alias("product_type"),
         null_if_token("product_detail").alias("product_detail"),
         F.col("unit_price").cast(PRICE),
-        parse_time("created_at").alias("created_at"),
+        event_time(menu, "created_at").alias("created_at"),
     )
-    required = ("product_category", "product_type", "product_detail", "unit_price")
-    return df.where(scope.predicate("created_at") & _all_present(*required))
 
 
-def dim_rating(reviews: DataFrame, scope: Scope = FULL) -> DataFrame:
-    """Ratings with a reviewer name and a score; store and score range unchecked."""
-    df = reviews.select(
+def rating_rows(reviews: DataFrame) -> DataFrame:
+    """Every review typed: name after null tokens, NaN score as NULL, time parsed."""
+    return reviews.select(
         F.col("store_id").cast("long"),
         null_if_token("first_name").alias("first_name"),
         F.when(~F.isnan("rating"), F.col("rating")).cast("double").alias("rating"),
-        parse_time("created_at").alias("created_at"),
+        event_time(reviews, "created_at").alias("created_at"),
     )
-    return df.where(scope.predicate("created_at") & _all_present("first_name", "rating"))
 
 
-def clean_sales(receipts: DataFrame, scope: Scope = FULL) -> DataFrame:
-    """Sale lines with all five source columns present and the time parsed."""
-    df = receipts.select(
+def sales_rows(receipts: DataFrame) -> DataFrame:
+    """Every sale line typed, with its time parsed."""
+    return receipts.select(
         F.col("transaction_id").cast("long"),
-        parse_time("transaction_date").alias("transaction_date"),
+        event_time(receipts, "transaction_date").alias("transaction_date"),
         F.col("store_id").cast("long"),
         F.col("product_id").cast("long"),
         F.col("transaction_qty").cast("long"),
     )
-    required = ("transaction_id", "transaction_date", "store_id", "product_id", "transaction_qty")
-    return df.where(scope.predicate("transaction_date") & _all_present(*required))
+
+
+# Columns each model requires to be present, by model.
+REQUIRED = {
+    "dim_store": ("store_location",),
+    "dim_product": ("product_category", "product_type", "product_detail", "unit_price"),
+    "dim_rating": ("first_name", "rating"),
+    "fact_sales": ("transaction_id", "transaction_date", "store_id", "product_id",
+                   "transaction_qty"),
+}
+
+
+def dim_store(outlets: DataFrame, scope: Scope = FULL) -> DataFrame:
+    """Stores that have a location; ``store_id`` is not checked."""
+    return store_rows(outlets).where(
+        scope.predicate("created_at") & all_present(*REQUIRED["dim_store"])
+    )
+
+
+def dim_product(menu: DataFrame, scope: Scope = FULL) -> DataFrame:
+    """Products with a category, type, name and price; ``product_id`` is not checked."""
+    return product_rows(menu).where(
+        scope.predicate("created_at") & all_present(*REQUIRED["dim_product"])
+    )
+
+
+def dim_rating(reviews: DataFrame, scope: Scope = FULL) -> DataFrame:
+    """Ratings with a reviewer name and a score; store and score range unchecked."""
+    return rating_rows(reviews).where(
+        scope.predicate("created_at") & all_present(*REQUIRED["dim_rating"])
+    )
+
+
+def clean_sales(receipts: DataFrame, scope: Scope = FULL) -> DataFrame:
+    """Sale lines with all five source columns present and the time parsed."""
+    return sales_rows(receipts).where(
+        scope.predicate("transaction_date") & all_present(*REQUIRED["fact_sales"])
+    )
 
 
 def staged_prices(menu: DataFrame) -> DataFrame:

@@ -33,11 +33,11 @@ def partitioned_schema(spec: TableSpec) -> StructType:
     return StructType(list(spec.schema.fields) + [StructField(EVENT_DATE, DateType(), True)])
 
 
-def _observation() -> Observation:
+def new_observation() -> Observation:
     return Observation(f"rows_{uuid.uuid4().hex}")
 
 
-def _rows(obs: Observation) -> int:
+def observed_rows(obs: Observation) -> int:
     """Rows counted by an observation; a plan with no partitions reports none."""
     try:
         metrics = obs.get
@@ -66,7 +66,7 @@ def write_partitioned(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     out = df.withColumn(EVENT_DATE, F.to_date(F.col(time_col)))
-    obs = _observation()
+    obs = new_observation()
     if mode == "replace_days":
         if not days:
             raise ValueError("replace_days needs the list of days the batch covers")
@@ -79,7 +79,7 @@ def write_partitioned(
         writer.mode("append").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    rows = _rows(obs)
+    rows = observed_rows(obs)
     if mode == "replace_days":
         spark = df.sparkSession
         # Days now holding rows: a partition-column-only read of the covered days,
@@ -111,9 +111,9 @@ def read_days(
 
 def write_replace(df: DataFrame, path: str) -> int:
     """Create or replace an unpartitioned table (a mart); return rows written."""
-    obs = _observation()
+    obs = new_observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return _rows(obs)
+    return observed_rows(obs)
 
 
 def write_unless_empty(df: DataFrame, path: str, mode: str = "overwrite") -> int:
@@ -123,6 +123,6 @@ def write_unless_empty(df: DataFrame, path: str, mode: str = "overwrite") -> int
     """
     if df.isEmpty():
         return 0
-    obs = _observation()
+    obs = new_observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return _rows(obs)
+    return observed_rows(obs)
