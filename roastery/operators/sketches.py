@@ -52,7 +52,7 @@ def heavy_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
     scale = 10**9
     keep = F.col("lines_est").cast("decimal(38,0)") * F.lit(scale) >= F.lit(
         int(round(share * scale))
-    ) * F.col("_total")
+    ).cast("decimal(38,0)") * F.col("_total").cast("decimal(38,0)")
     return counts.where(keep).select("product_id", F.col("lines_est").cast("long"))
 
 

@@ -37,13 +37,17 @@ def new_observation() -> Observation:
     return Observation(f"rows_{uuid.uuid4().hex}")
 
 
-def observed_rows(obs: Observation) -> int:
-    """Rows counted by an observation; a plan with no partitions reports none."""
+def observed_metrics(obs: Observation) -> dict:
+    """Metrics of an observation; a plan with no partitions reports none."""
     try:
-        metrics = obs.get
+        return dict(obs.get)
     except Exception:  # an empty plan runs no task, so no metrics row is sent
-        return 0
-    return int(metrics.get("rows", 0) or 0)
+        return {}
+
+
+def observed_rows(obs: Observation) -> int:
+    """Rows counted by an observation (``rows`` metric), 0 when none ran."""
+    return int(observed_metrics(obs).get("rows", 0) or 0)
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def write_partitioned(
 
     The row count is observed on the write itself, so no second pass runs.
     ``replace_days`` requires ``days``, the whole UTC days the batch covers;
-    rows outside them are refused rather than silently erasing other days.
+    rows outside them are left out, so no other day can be touched.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -71,7 +75,12 @@ def write_partitioned(
         if not days:
             raise ValueError("replace_days needs the list of days the batch covers")
         out = out.where(F.col(EVENT_DATE).isin(list(days)))
-    out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if mode == "replace_days":
+        # One conditional count per covered day, gathered by the write itself.
+        metrics += [F.count_if(F.col(EVENT_DATE) == F.lit(d)).alias(f"day_{i}")
+                    for i, d in enumerate(days)]
+    out = out.observe(obs, *metrics)
     writer = _rebalanced(out).write.partitionBy(EVENT_DATE)
     if mode == "replace":
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
@@ -79,20 +88,14 @@ def write_partitioned(
         writer.mode("append").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    rows = observed_rows(obs)
+    seen = observed_metrics(obs)
+    rows = int(seen.get("rows", 0) or 0)
     if mode == "replace_days":
-        spark = df.sparkSession
-        # Days now holding rows: a partition-column-only read of the covered days,
-        # answered from file metadata of the pruned partitions.
-        day_only = StructType([StructField(EVENT_DATE, DateType(), True)])
-        stored = spark.read.schema(day_only).option("basePath", path).parquet(path)
-        present = {
-            r[0] for r in stored.where(F.col(EVENT_DATE).isin(list(days))).distinct().collect()
-        }
-        empty = spark.createDataFrame([], df.schema)
-        for day in sorted(set(days) - present):
-            # A covered day with no rows: overwrite its partition with an empty file.
-            empty.write.mode("overwrite").parquet(f"{path}/{EVENT_DATE}={day.isoformat()}")
+        empty = df.sparkSession.createDataFrame([], df.schema)
+        for i, day in enumerate(days):
+            if not seen.get(f"day_{i}"):
+                # A covered day left without rows: overwrite its partition with no rows.
+                empty.write.mode("overwrite").parquet(f"{path}/{EVENT_DATE}={day.isoformat()}")
     return rows
 
 
