@@ -27,6 +27,10 @@ ISO_UTC_OR_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}
 DASH_PATTERN = "d-M-yyyy[ H:mm[:ss]]"
 SLASH_PATTERN = "d/M/yyyy[ H:mm[:ss]]"
 
+# The dominant spelling, parsed first: 19 characters, every field fixed-width.
+MAIN_PATTERN = "dd-MM-yyyy HH:mm:ss"
+MAIN_LENGTH = 19
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,11 +43,15 @@ def parse_time(c: str | Column) -> Column:
     ISO text with an offset is converted to its UTC instant.
     """
     s = _col(c)
-    return (
+    # Fast path for the dominant spelling: a fixed-width pattern on a 19-character
+    # value accepts exactly that shape, without running the shape tests.
+    main = F.when(F.length(s) == MAIN_LENGTH, F.try_to_timestamp(s, F.lit(MAIN_PATTERN)))
+    other = (
         F.when(s.rlike(DAY_FIRST_DASH), F.try_to_timestamp(s, F.lit(DASH_PATTERN)))
         .when(s.rlike(DAY_FIRST_SLASH), F.try_to_timestamp(s, F.lit(SLASH_PATTERN)))
         .when(s.rlike(ISO_UTC_OR_OFFSET), s.try_cast("timestamp"))
     )
+    return F.coalesce(main, other)
 
 
 def is_unparseable(c: str | Column) -> Column:

@@ -244,7 +244,10 @@ def inactive_stores(dim_store: DataFrame, fact: DataFrame) -> DataFrame:
     stores = dim_store.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
         F.min("store_location").alias("store_location")
     )
-    return stores.join(fact.select("store_id"), "store_id", "left_anti")
+    # Reduce the sales to their distinct store ids (a partial aggregate) before the
+    # anti join, so neither side of the join is the size of the fact.
+    selling = fact.select("store_id").distinct()
+    return stores.join(selling, "store_id", "left_anti")
 
 
 def shared_labels(dim_store: DataFrame) -> DataFrame:
