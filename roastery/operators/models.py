@@ -27,6 +27,30 @@ def event_time(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("timestamp")
 
 
+def evaluated_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """Select ``cols`` so that later filters reuse their values instead of recomputing them.
+
+    The optimizer pushes a filter below the projection that defines the
+    column it tests and inlines the column's expression there, so a filter on
+    a parsed time would parse every value twice (once to filter, once to
+    output). Producing the row through ``inline`` of a one-element array
+    makes it a generator output, which filters are never pushed below: each
+    value is parsed exactly once. One output row per input row.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
+def typed_rows(df: DataFrame, time_column: str, *cols: Column) -> DataFrame:
+    """Project ``cols``; when the time column is raw text, parse it only once.
+
+    Stored (already typed) inputs keep a plain projection, so day filters on
+    their timestamp still reach the Parquet scan.
+    """
+    if df.schema[time_column].dataType.simpleString() == "string":
+        return evaluated_once(df, *cols)
+    return df.select(*cols)
+
+
 def all_present(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -36,8 +60,10 @@ def all_present(*cols: str) -> Column:
 
 def store_rows(outlets: DataFrame) -> DataFrame:
     """Every outlets row typed: location after null tokens, creation time parsed."""
-    return outlets.select(
-        F.col("store_id").cast("long"),
+    return typed_rows(
+        outlets,
+        "created_at",
+        F.col("store_id").cast("long").alias("store_id"),
         null_if_token("store_location").alias("store_location"),
         event_time(outlets, "created_at").alias("created_at"),
     )
@@ -45,20 +71,24 @@ def store_rows(outlets: DataFrame) -> DataFrame:
 
 def product_rows(menu: DataFrame) -> DataFrame:
     """Every menu row typed: text after null tokens, creation time parsed."""
-    return menu.select(
-        F.col("product_id").cast("long"),
+    return typed_rows(
+        menu,
+        "created_at",
+        F.col("product_id").cast("long").alias("product_id"),
         null_if_token("product_category").alias("product_category"),
         null_if_token("product_type").alias("product_type"),
         null_if_token("product_detail").alias("product_detail"),
-        F.col("unit_price").cast(PRICE),
+        F.col("unit_price").cast(PRICE).alias("unit_price"),
         event_time(menu, "created_at").alias("created_at"),
     )
 
 
 def rating_rows(reviews: DataFrame) -> DataFrame:
     """Every review typed: name after null tokens, NaN score as NULL, time parsed."""
-    return reviews.select(
-        F.col("store_id").cast("long"),
+    return typed_rows(
+        reviews,
+        "created_at",
+        F.col("store_id").cast("long").alias("store_id"),
         null_if_token("first_name").alias("first_name"),
         F.when(~F.isnan("rating"), F.col("rating")).cast("double").alias("rating"),
         event_time(reviews, "created_at").alias("created_at"),
@@ -67,12 +97,14 @@ def rating_rows(reviews: DataFrame) -> DataFrame:
 
 def sales_rows(receipts: DataFrame) -> DataFrame:
     """Every sale line typed, with its time parsed."""
-    return receipts.select(
-        F.col("transaction_id").cast("long"),
+    return typed_rows(
+        receipts,
+        "transaction_date",
+        F.col("transaction_id").cast("long").alias("transaction_id"),
         event_time(receipts, "transaction_date").alias("transaction_date"),
-        F.col("store_id").cast("long"),
-        F.col("product_id").cast("long"),
-        F.col("transaction_qty").cast("long"),
+        F.col("store_id").cast("long").alias("store_id"),
+        F.col("product_id").cast("long").alias("product_id"),
+        F.col("transaction_qty").cast("long").alias("transaction_qty"),
     )
 
 
@@ -116,7 +148,10 @@ def clean_sales(receipts: DataFrame, scope: Scope = FULL) -> DataFrame:
 
 def staged_prices(menu: DataFrame) -> DataFrame:
     """Every staged menu row's (product_id, unit_price), uncleaned and unscoped."""
-    return menu.select(F.col("product_id").cast("long"), F.col("unit_price").cast(PRICE))
+    return menu.select(
+        F.col("product_id").cast("long").alias("product_id"),
+        F.col("unit_price").cast(PRICE).alias("unit_price"),
+    )
 
 
 def price_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
