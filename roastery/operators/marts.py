@@ -17,6 +17,23 @@ from roastery.functions.rounding import round_mean_half_away
 from roastery.functions.times import year_month
 
 
+# Report orders: measure descending (NULLs last), then label ascending; or month then label.
+def by_measure(measure: str) -> list:
+    return [F.desc_nulls_last(measure), F.asc("store")]
+
+
+def by_units() -> list:
+    return [F.desc_nulls_last("total_quantity_sold"), F.asc("product")]
+
+
+def by_price() -> list:
+    return [F.desc_nulls_last("avg_unit_price"), F.asc("category")]
+
+
+def by_month() -> list:
+    return [F.asc_nulls_first("year_month"), F.asc_nulls_first("store")]
+
+
 def _stores(dim_store: DataFrame, with_month: bool = False) -> DataFrame:
     cols = [F.col("store_id"), F.col("store_location").alias("store")]
     if with_month:
@@ -30,7 +47,7 @@ def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     out = joined.groupBy("store").agg(
         F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue")
     )
-    return out.orderBy(F.desc_nulls_last("total_revenue"), F.asc("store"))
+    return out.orderBy(*by_measure("total_revenue"))
 
 
 def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
@@ -40,7 +57,7 @@ def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFra
     out = joined.groupBy("product").agg(
         F.sum("transaction_qty").cast("long").alias("total_quantity_sold")
     )
-    return out.orderBy(F.desc_nulls_last("total_quantity_sold"), F.asc("product")).limit(k)
+    return out.orderBy(*by_units()).limit(k)
 
 
 def rating_by_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame:
@@ -49,7 +66,7 @@ def rating_by_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame:
     out = joined.groupBy("store").agg(
         F.round(F.avg("rating"), 2).cast("double").alias("average_rating")
     )
-    return out.orderBy(F.desc_nulls_last("average_rating"), F.asc("store"))
+    return out.orderBy(*by_measure("average_rating"))
 
 
 def price_by_category(dim_product: DataFrame) -> DataFrame:
@@ -57,7 +74,7 @@ def price_by_category(dim_product: DataFrame) -> DataFrame:
     out = dim_product.groupBy(F.col("product_category").alias("category")).agg(
         round_mean_half_away(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price")
     )
-    return out.orderBy(F.desc_nulls_last("avg_unit_price"), F.asc("category"))
+    return out.orderBy(*by_price())
 
 
 def revenue_by_store_month(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
@@ -69,9 +86,7 @@ def revenue_by_store_month(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     out = joined.groupBy("store", "year_month").agg(
         F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue")
     )
-    return out.select("store", "year_month", "total_revenue").orderBy(
-        F.asc_nulls_first("year_month"), F.asc_nulls_first("store")
-    )
+    return out.select("store", "year_month", "total_revenue").orderBy(*by_month())
 
 
 def rating_by_store_month(
@@ -92,9 +107,7 @@ def rating_by_store_month(
     out = joined.groupBy("store", F.col(month).alias("year_month")).agg(
         F.round(F.avg("rating"), 2).cast("double").alias("avg_rating")
     )
-    return out.select("store", "year_month", "avg_rating").orderBy(
-        F.asc_nulls_first("year_month"), F.asc_nulls_first("store")
-    )
+    return out.select("store", "year_month", "avg_rating").orderBy(*by_month())
 
 
 # Mart table name → (builder over the star tables, contract of its rows).

@@ -1,4 +1,4 @@
-"""Validate raw sales lines: valid rows to staging, failing rows to quarantine.
+"""Validate raw sales lines: valid rows to staging (stg_receipts), failing rows to quarantine.
 
 Each row gets the first reason it fails (see ``SALES_REASONS``); the split is
 one pass over the sales with a join against the menu's distinct product ids.
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators.quality import validate_sales
+from roastery.plans.ingest import typed_operational
 from roastery.plans.layout import Warehouse
+from roastery.plans.stage import stage_frame
 from roastery.schemas import RECEIPTS
 
 
@@ -23,7 +25,7 @@ def quarantine_sales(spark: SparkSession, wh: Warehouse, receipts: DataFrame,
     validate_sales(receipts, menu).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     valid = checked.where(F.col("reason").isNull()).select(*RECEIPTS.names)
-    valid.write.mode("overwrite").parquet(wh.table("receipts_valid"))
+    stage_frame(typed_operational(valid, RECEIPTS), wh, "receipts")
     bad = checked.where(F.col("reason").isNotNull())
     bad.write.mode("overwrite").parquet(wh.table("receipts_quarantine"))
     return spark.read.parquet(wh.table("receipts_quarantine")).groupBy("reason").agg(

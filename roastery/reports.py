@@ -16,12 +16,24 @@ from roastery.operators import baskets, history, marts, models, quality, ratings
 from roastery.schemas import EVENT_DATE, STAR_TABLES
 from roastery.session import run_folder
 from roastery.sources.raw import RawTables
-from roastery.sources.tables import read_partitioned, write_partitioned
+from roastery.sources.tables import read_partitioned, write_partitioned, write_replace
 
 # Run date of the sample calendar; the previous-day models default to it.
 DEFAULT_AS_OF = "2024-03-06"
 
 
+def publish_mart(spark: SparkSession, table: str, df: DataFrame,
+                 order: list | None = None) -> DataFrame:
+    """Replace mart ``table`` (in a fresh run folder) with ``df``; return it read back.
+
+    The stored rows are returned in the report's order.
+    """
+    path = f"{run_folder(spark, table)}/{table}"
+    write_replace(df, path)
+    stored = spark.read.parquet(path)
+    return stored.orderBy(*order) if order else stored
+
+
 def star(raw: RawTables, scope: Scope = models.FULL) -> dict[str, DataFrame]:
     """The four warehouse models over the raw tables, as lazy DataFrames."""
     return {name: build(raw, scope) for name, build in models.MODELS.items()}
@@ -80,37 +92,43 @@ def fact_sales_day(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
 def revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Total revenue per store location label, highest first."""
     s = star(RawTables(spark, root))
-    return marts.revenue_by_store(s["fact_sales"], s["dim_store"])
+    df = marts.revenue_by_store(s["fact_sales"], s["dim_store"])
+    return publish_mart(spark, "total_revenue", df, marts.by_measure("total_revenue"))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The five product names with the most units sold."""
     s = star(RawTables(spark, root))
-    return marts.top_products(s["fact_sales"], s["dim_product"])
+    df = marts.top_products(s["fact_sales"], s["dim_product"])
+    return publish_mart(spark, "top_selling_products", df, marts.by_units())
 
 
 def rating_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per store location label, highest first."""
     s = star(RawTables(spark, root))
-    return marts.rating_by_store(s["dim_rating"], s["dim_store"])
+    df = marts.rating_by_store(s["dim_rating"], s["dim_store"])
+    return publish_mart(spark, "rating_perstore", df, marts.by_measure("average_rating"))
 
 
 def price_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean list price per product category, highest first."""
     s = star(RawTables(spark, root))
-    return marts.price_by_category(s["dim_product"])
+    df = marts.price_by_category(s["dim_product"])
+    return publish_mart(spark, "avg_price", df, marts.by_price())
 
 
 def revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per store location label and UTC month of sale."""
     s = star(RawTables(spark, root))
-    return marts.revenue_by_store_month(s["fact_sales"], s["dim_store"])
+    df = marts.revenue_by_store_month(s["fact_sales"], s["dim_store"])
+    return publish_mart(spark, "revenue_perbulan", df, marts.by_month())
 
 
 def rating_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per store location and the month the store record was created."""
     s = star(RawTables(spark, root))
-    return marts.rating_by_store_month(s["dim_rating"], s["dim_store"], month_of="store")
+    df = marts.rating_by_store_month(s["dim_rating"], s["dim_store"], month_of="store")
+    return publish_mart(spark, "rating_perbulan", df, marts.by_month())
 
 
 def rating_by_review_month(spark: SparkSession, root: str) -> DataFrame:

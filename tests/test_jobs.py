@@ -101,11 +101,13 @@ def plan_of(df):
 
 
 def test_plans_stay_in_the_jvm(spark, root):
-    for name in ("revenue_by_store", "top_products", "rating_by_store", "price_by_category",
-                 "revenue_by_store_month", "rating_by_store_month", "basket_stats_by_store"):
-        plan = plan_of(getattr(reports, name)(spark, root))
+    s = reports.star(reports.RawTables(spark, root))
+    plans = {name: plan_of(build(s)) for name, build in marts.MART_TABLES.items()}
+    plans["basket_stats_by_store"] = plan_of(reports.basket_stats_by_store(spark, root))
+    for name, plan in plans.items():
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan, name
-    assert "TakeOrderedAndProject" in plan_of(reports.top_products(spark, root))
+        assert "ArrowEvalPython" not in plan, name
+    assert "TakeOrderedAndProject" in plans["top_selling_products"]
 
 
 def test_one_day_read_prunes_partitions(spark, root, scratch_dir):
