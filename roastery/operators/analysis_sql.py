@@ -298,3 +298,26 @@ SELECT product_id, product_category, product_type, product_detail, unit_price, c
   FROM p_menu WHERE product_id IS NOT NULL AND created_at IS NOT NULL)
 WHERE rn = 1
 """
+
+BASKET_LIFT_SQL = STAR_CTES + """
+, items AS (SELECT DISTINCT transaction_id, product_id FROM fact_sales),
+per_product AS (SELECT product_id, COUNT(*) AS n FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS receipts
+  FROM items a JOIN items b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+  GROUP BY 1, 2),
+total AS (SELECT CAST(COUNT(DISTINCT transaction_id) AS DOUBLE) AS r FROM fact_sales)
+SELECT p.product_a, p.product_b, p.receipts, pa.n AS receipts_a, pb.n AS receipts_b,
+       p.receipts / t.r AS support, p.receipts / pa.n AS confidence_a_to_b,
+       p.receipts / pb.n AS confidence_b_to_a, p.receipts * t.r / (pa.n * pb.n) AS lift
+FROM pairs p JOIN per_product pa ON p.product_a = pa.product_id
+JOIN per_product pb ON p.product_b = pb.product_id, total t
+"""
+
+REFUND_RATE_BY_STORE_SQL = STAR_CTES + """
+SELECT store_id, strftime(transaction_date, '%Y-%m') AS year_month, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE transaction_qty < 0) AS refund_lines,
+       (COUNT(*) FILTER (WHERE transaction_qty < 0)) / COUNT(*) AS refund_share,
+       CAST(SUM(CASE WHEN transaction_qty < 0 THEN revenue END) AS DECIMAL(38,2)) AS refunded_revenue
+FROM fact_sales GROUP BY 1, 2
+"""

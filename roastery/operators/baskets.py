@@ -65,3 +65,33 @@ def receipt_values(fact: DataFrame) -> DataFrame:
     """Value of each receipt of each store: its revenue sum, NULL revenues skipped."""
     out = fact.groupBy("store_id", "transaction_id").agg(F.sum("revenue").alias("value"))
     return out.where(F.col("value").isNotNull())
+
+
+def basket_lift(fact: DataFrame) -> DataFrame:
+    """Support, confidence both ways, and lift of every pair of products bought together.
+
+    ``receipts`` is the number of receipts holding both products; confidence
+    a→b is that count over the receipts holding a; lift compares the pair's
+    support with what independent purchases would give (1 = no affinity).
+    Pair counts come from ``product_pairs``; per-product receipt counts and
+    the receipt total are aggregates bounded by the product list.
+    """
+    items = fact.select("transaction_id", "product_id").distinct()
+    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    # The receipt total is one number: read it once and use it as a literal.
+    r = F.lit(float(fact.agg(F.countDistinct("transaction_id")).first()[0] or 0))
+    pairs = product_pairs(fact)
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("receipts_a"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("receipts_b"))
+    out = pairs.join(a, "product_a").join(b, "product_b")
+    return out.select(
+        "product_a",
+        "product_b",
+        "receipts",
+        "receipts_a",
+        "receipts_b",
+        (F.col("receipts") / r).alias("support"),
+        (F.col("receipts") / F.col("receipts_a")).alias("confidence_a_to_b"),
+        (F.col("receipts") / F.col("receipts_b")).alias("confidence_b_to_a"),
+        (F.col("receipts") * r / (F.col("receipts_a") * F.col("receipts_b"))).alias("lift"),
+    )

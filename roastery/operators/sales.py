@@ -264,3 +264,25 @@ def rating_vs_revenue(by_store_month: DataFrame, by_review_month: DataFrame) ->
     rat = by_review_month.where(F.col("year_month").isNotNull())
     out = rev.join(rat, ["store", "year_month"], "full")
     return out.select("store", "year_month", "total_revenue", "avg_rating")
+
+
+def refund_rate_by_store(fact: DataFrame) -> DataFrame:
+    """Refund lines (negative quantity) per store id and UTC month, with their share and value.
+
+    ``refunded_revenue`` is the exact sum of the refund lines' revenue (a
+    negative amount), NULL when none of them has a price.
+    """
+    refund = F.col("transaction_qty") < 0
+    out = fact.groupBy("store_id", year_month("transaction_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(refund).alias("refund_lines"),
+        F.sum(F.when(refund, F.col("revenue"))).cast(MONEY).alias("refunded_revenue"),
+    )
+    return out.select(
+        "store_id",
+        "year_month",
+        "lines",
+        "refund_lines",
+        (F.col("refund_lines") / F.col("lines")).alias("refund_share"),
+        "refunded_revenue",
+    )

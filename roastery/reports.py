@@ -343,3 +343,13 @@ def landing_volume(spark: SparkSession, root: str) -> DataFrame:
 def price_history(spark: SparkSession, root: str) -> DataFrame:
     """Each product price change with the interval it was in force."""
     return history.price_history(RawTables(spark, root).menu)
+
+
+def basket_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Support, confidence and lift of product pairs bought together."""
+    return baskets.basket_lift(_fact(spark, root))
+
+
+def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Refund lines, share and refunded revenue per store and month."""
+    return sales.refund_rate_by_store(_fact(spark, root))
