@@ -270,18 +270,21 @@ SELECT table_name, date_trunc('hour', landed) AS landing_hour, COUNT(*) AS rows,
 FROM t GROUP BY 1, 2
 """
 
-PRICE_HISTORY_SQL = STAR_CTES + """
+_PRICE_VERSIONS = """
 , pts AS (
   SELECT DISTINCT product_id, created_at, unit_price FROM p_menu
   WHERE product_id IS NOT NULL AND unit_price IS NOT NULL AND created_at IS NOT NULL),
 flag AS (
   SELECT *, COALESCE(lag(unit_price) OVER (PARTITION BY product_id ORDER BY created_at, unit_price)
-                     <> unit_price, TRUE) AS starts FROM pts)
-SELECT product_id, unit_price, created_at AS valid_from,
-       lead(created_at) OVER (PARTITION BY product_id ORDER BY created_at, unit_price) AS valid_to
-FROM flag WHERE starts
+                     <> unit_price, TRUE) AS starts FROM pts),
+versions AS (
+  SELECT product_id, unit_price, created_at AS valid_from,
+         lead(created_at) OVER (PARTITION BY product_id ORDER BY created_at, unit_price) AS valid_to
+  FROM flag WHERE starts)
 """
 
+PRICE_HISTORY_SQL = STAR_CTES + _PRICE_VERSIONS + "SELECT * FROM versions"
+
 STORE_HISTORY_SCD2_SQL = STAR_CTES + """
 , v AS (SELECT DISTINCT store_id, created_at AS valid_from, store_location FROM p_outlets
         WHERE store_id IS NOT NULL AND created_at IS NOT NULL)
@@ -321,3 +324,27 @@ SELECT store_id, strftime(transaction_date, '%Y-%m') AS year_month, COUNT(*) AS
        CAST(SUM(CASE WHEN transaction_qty < 0 THEN revenue END) AS DECIMAL(38,2)) AS refunded_revenue
 FROM fact_sales GROUP BY 1, 2
 """
+
+PRICE_CHANGE_IMPACT_SQL = STAR_CTES + _PRICE_VERSIONS + """
+, changes AS (
+  SELECT product_id, unit_price, valid_from,
+         lag(unit_price) OVER (PARTITION BY product_id ORDER BY valid_from, unit_price) AS prev_price,
+         CAST(valid_from AS DATE) AS change_date
+  FROM versions),
+daily AS (
+  SELECT product_id AS sold_product, CAST(transaction_date AS DATE) AS sale_date,
+         SUM(transaction_qty) AS units
+  FROM fact_sales GROUP BY 1, 2)
+SELECT c.product_id, c.unit_price, c.valid_from, c.prev_price,
+       CAST(COALESCE(SUM(CASE WHEN d.sale_date < c.change_date THEN d.units END), 0) AS BIGINT)
+         AS units_before,
+       CAST(COALESCE(SUM(CASE WHEN d.sale_date >= c.change_date THEN d.units END), 0) AS BIGINT)
+         AS units_after,
+       CAST(COALESCE(SUM(CASE WHEN d.sale_date >= c.change_date THEN d.units END), 0)
+          - COALESCE(SUM(CASE WHEN d.sale_date < c.change_date THEN d.units END), 0) AS BIGINT)
+         AS units_change
+FROM changes c LEFT JOIN daily d
+  ON d.sold_product = c.product_id
+ AND d.sale_date >= c.change_date - INTERVAL 14 DAY AND d.sale_date < c.change_date + INTERVAL 14 DAY
+GROUP BY 1, 2, 3, 4
+"""

@@ -286,3 +286,40 @@ def refund_rate_by_store(fact: DataFrame) -> DataFrame:
         (F.col("refund_lines") / F.col("lines")).alias("refund_share"),
         "refunded_revenue",
     )
+
+
+def price_change_impact(fact: DataFrame, versions: DataFrame, days: int = 14) -> DataFrame:
+    """Units of a product sold in the ``days`` days before and after each price change.
+
+    ``versions`` are the price intervals of ``price_history``. Sales are first
+    reduced to units per product and UTC day, then range-joined to the
+    versions on product id with the day inside [change day - days, change
+    day + days): an equi-join on the product plus a range filter, over
+    inputs bounded by products × days, never a pairing of raw sales.
+    """
+    daily = fact.groupBy(
+        F.col("product_id").alias("sold_product"),
+        F.to_date("transaction_date").alias("sale_date"),
+    ).agg(F.sum("transaction_qty").alias("units"))
+    w = Window.partitionBy("product_id").orderBy("valid_from", "unit_price")
+    changes = versions.select(
+        "product_id",
+        "unit_price",
+        "valid_from",
+        F.lag("unit_price").over(w).alias("prev_price"),
+        F.to_date("valid_from").alias("change_date"),
+    )
+    near = (
+        (F.col("sold_product") == F.col("product_id"))
+        & (F.col("sale_date") >= F.date_sub("change_date", days))
+        & (F.col("sale_date") < F.date_add("change_date", days))
+    )
+    # A version with no sale near its change keeps its row, with zero units.
+    joined = changes.join(daily, near, "left")
+    before = F.when(F.col("sale_date") < F.col("change_date"), F.col("units"))
+    after = F.when(F.col("sale_date") >= F.col("change_date"), F.col("units"))
+    out = joined.groupBy("product_id", "unit_price", "valid_from", "prev_price").agg(
+        F.coalesce(F.sum(before), F.lit(0)).cast("long").alias("units_before"),
+        F.coalesce(F.sum(after), F.lit(0)).cast("long").alias("units_after"),
+    )
+    return out.withColumn("units_change", F.col("units_after") - F.col("units_before"))

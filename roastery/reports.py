@@ -353,3 +353,10 @@ def basket_lift(spark: SparkSession, root: str) -> DataFrame:
 def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Refund lines, share and refunded revenue per store and month."""
     return sales.refund_rate_by_store(_fact(spark, root))
+
+
+def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold in the 14 days before and after each product price change."""
+    raw = RawTables(spark, root)
+    fact = models.fact_sales(raw.receipts, raw.menu)
+    return sales.price_change_impact(fact, history.price_history(raw.menu), 14)
