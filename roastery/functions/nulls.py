@@ -13,13 +13,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_missing_text(c: str | Column) -> Column:
+def is_missing_text(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """True when the text is NULL or exactly one of the null tokens."""
     c = _col(c)
-    return c.isNull() | c.isin(*NULL_TOKENS)
+    return c.isNull() | c.isin(*tokens)
 
 
-def null_if_token(c: str | Column) -> Column:
+def null_if_token(c: str | Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """The text itself, or NULL when it is a null token. Nothing is trimmed."""
     c = _col(c)
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when(~c.isin(*tokens), c)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastery.functions.nulls import null_if_token
+from roastery.functions.nulls import NULL_TOKENS, null_if_token
 from roastery.functions.scope import Scope
 from roastery.functions.times import parse_time
 from roastery.plans.layout import OperationalStore
@@ -25,26 +25,28 @@ from roastery.sources.tables import new_observation, observed_rows
 SUMMARY = "table_name string, rows_read bigint, rows_in_scope bigint, rows_written bigint"
 
 
-def typed_operational(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def typed_operational(raw: DataFrame, spec: TableSpec,
+                      null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Raw rows with null tokens removed from text and the time text parsed."""
     cols = []
     for name, dtype in spec.columns:
         if name == spec.time_col:
             cols.append(parse_time(name).alias(name))
         elif name in spec.text_cols:
-            cols.append(null_if_token(name).alias(name))
+            cols.append(null_if_token(name, null_tokens).alias(name))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
     return raw.select(*cols)
 
 
 def ingest_table(raw: DataFrame, spec: TableSpec, store: OperationalStore,
-                 scope: Scope, mode: str | None = None) -> tuple[int, int, int]:
+                 scope: Scope, mode: str | None = None,
+                 null_tokens: tuple[str, ...] = NULL_TOKENS) -> tuple[int, int, int]:
     """Load one raw table; return (rows read, rows in scope, rows written)."""
     mode = mode or ("overwrite" if scope.is_full else "append")
 
     def in_scope(df: DataFrame) -> DataFrame:
-        typed = typed_operational(df, spec)
+        typed = typed_operational(df, spec, null_tokens)
         return typed if scope.is_full else typed.where(scope.predicate(spec.time_col))
 
     if in_scope(raw).isEmpty():
@@ -59,11 +61,16 @@ def ingest_table(raw: DataFrame, spec: TableSpec, store: OperationalStore,
 
 
 def ingest(spark: SparkSession, sources: dict[str, DataFrame], store: OperationalStore,
-           scope: Scope = Scope.full(), mode: str | None = None) -> DataFrame:
-    """Ingest every source table; one summary row per table."""
+           scope: Scope = Scope.full(), mode: str | None = None,
+           null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Ingest every source table; one summary row per table.
+
+    ``null_tokens`` lists the text values read as missing (exact match).
+    """
     rows = []
     for name, raw in sources.items():
-        read, in_scope, written = ingest_table(raw, RAW_TABLES[name], store, scope, mode)
+        read, in_scope, written = ingest_table(raw, RAW_TABLES[name], store, scope, mode,
+                                               null_tokens)
         rows.append((name, read, in_scope, written))
     return spark.createDataFrame(rows, SUMMARY)
 
