@@ -10,8 +10,6 @@ table it would have replaced survives. A missing input fails the job.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +71,3 @@ def ingest(spark: SparkSession, sources: dict[str, DataFrame], store: Operationa
                                                null_tokens)
         rows.append((name, read, in_scope, written))
     return spark.createDataFrame(rows, SUMMARY)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

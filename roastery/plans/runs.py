@@ -9,7 +9,6 @@ and returns what the job reports or what it stored, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roastery.functions.scope import Scope
 from roastery.functions.times import as_date, parse_time
@@ -18,7 +17,7 @@ from roastery.plans import audit, extract, history_jobs, ingest, stage, star, va
 from roastery.plans.layout import OperationalStore, Warehouse
 from roastery.reports import DEFAULT_AS_OF
 from roastery.reports import revenue_by_store as revenue_by_store_report
-from roastery.schemas import EVENT_DATE, RAW_TABLES, RECEIPTS, STAR_TABLES
+from roastery.schemas import RAW_TABLES, RECEIPTS, STAR_TABLES
 from roastery.session import run_folder, use_utc
 from roastery.sources.csv import read_csv, write_csv
 from roastery.sources.raw import RawTables
