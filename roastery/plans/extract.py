@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.functions.scope import Scope
+from roastery.plans.concurrent import run_all
 from roastery.plans.layout import OperationalStore
 from roastery.schemas import RAW_TABLES
 from roastery.sources.csv import write_csv
@@ -24,8 +25,9 @@ def extract(spark: SparkSession, store: OperationalStore, tables: list[str],
     day = None if scope.is_full else scope.days[0]
     if not scope.is_full and len(scope.days) != 1:
         raise ValueError("a daily extract covers exactly one day")
-    rows = []
-    for name in tables:
-        df = store.read(spark, RAW_TABLES[name], scope)
-        rows.append((name, write_csv(df, store.warehouse.extract(name, day))))
-    return spark.createDataFrame(rows, SUMMARY)
+    jobs = {
+        name: (lambda name=name: write_csv(store.read(spark, RAW_TABLES[name], scope),
+                                           store.warehouse.extract(name, day)))
+        for name in tables
+    }
+    return spark.createDataFrame(run_all(jobs), SUMMARY)

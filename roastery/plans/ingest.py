@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roastery.functions.nulls import NULL_TOKENS, null_if_token
 from roastery.functions.scope import Scope
 from roastery.functions.times import parse_time
+from roastery.plans.concurrent import run_all
 from roastery.plans.layout import OperationalStore
 from roastery.schemas import RAW_TABLES, TableSpec
 from roastery.sources.tables import new_observation, observed_rows
@@ -65,9 +66,10 @@ def ingest(spark: SparkSession, sources: dict[str, DataFrame], store: Operationa
 
     ``null_tokens`` lists the text values read as missing (exact match).
     """
-    rows = []
-    for name, raw in sources.items():
-        read, in_scope, written = ingest_table(raw, RAW_TABLES[name], store, scope, mode,
-                                               null_tokens)
-        rows.append((name, read, in_scope, written))
+    jobs = {
+        name: (lambda raw=raw, name=name: ingest_table(raw, RAW_TABLES[name], store, scope,
+                                                        mode, null_tokens))
+        for name, raw in sources.items()
+    }
+    rows = [(name, *counts) for name, counts in run_all(jobs)]
     return spark.createDataFrame(rows, SUMMARY)

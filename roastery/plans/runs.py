@@ -14,6 +14,7 @@ from roastery.functions.scope import Scope
 from roastery.functions.times import as_date, parse_time
 from roastery.operators import marts, models
 from roastery.plans import audit, extract, history_jobs, ingest, stage, star, validate
+from roastery.plans.concurrent import run_all
 from roastery.plans.layout import OperationalStore, Warehouse
 from roastery.reports import DEFAULT_AS_OF
 from roastery.reports import revenue_by_store as revenue_by_store_report
@@ -38,8 +39,11 @@ def raw_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def stage_raw(spark: SparkSession, root: str, wh: Warehouse) -> dict[str, DataFrame]:
     """Stage the raw tables directly (typed, tokens removed), skipping the file hops."""
-    for name, df in raw_sources(spark, root).items():
-        stage.stage_frame(ingest.typed_operational(df, RAW_TABLES[name]), wh, name)
+    run_all({
+        name: (lambda name=name, df=df: stage.stage_frame(
+            ingest.typed_operational(df, RAW_TABLES[name]), wh, name))
+        for name, df in raw_sources(spark, root).items()
+    })
     return star.staged_sources(spark, wh)
 
 
