@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.operators.quality import validate_sales
+from roastery.plans.concurrent import run_all
 from roastery.plans.ingest import typed_operational
 from roastery.plans.layout import Warehouse
 from roastery.plans.stage import stage_frame
@@ -25,9 +26,11 @@ def quarantine_sales(spark: SparkSession, wh: Warehouse, receipts: DataFrame,
     validate_sales(receipts, menu).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     valid = checked.where(F.col("reason").isNull()).select(*RECEIPTS.names)
-    stage_frame(typed_operational(valid, RECEIPTS), wh, "receipts")
     bad = checked.where(F.col("reason").isNotNull())
-    bad.write.mode("overwrite").parquet(wh.table("receipts_quarantine"))
+    run_all({
+        "staging": lambda: stage_frame(typed_operational(valid, RECEIPTS), wh, "receipts"),
+        "quarantine": lambda: bad.write.mode("overwrite").parquet(wh.table("receipts_quarantine")),
+    })
     return spark.read.parquet(wh.table("receipts_quarantine")).groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows")
     )

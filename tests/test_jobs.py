@@ -130,3 +130,14 @@ def test_day_scope_pushes_time_bounds_to_scan(spark, root, scratch_dir):
     df = store.read(spark, RECEIPTS, Scope.previous_day("2024-03-06"))
     plan = plan_of(df)
     assert "PushedFilters" in plan and "GreaterThanOrEqual(transaction_date" in plan
+
+
+def test_day_build_keeps_tables_equal_to_full_build(spark, root, scratch_dir):
+    wh = Warehouse(scratch_dir)
+    sources = stage_raw(spark, root, wh)
+    star.build_star(spark, wh, sources)
+    full = {n: bag(df) for n, df in star.read_star(spark, wh).items()}
+    scope = Scope.previous_day("2024-03-06")
+    for _ in range(2):  # rerunning the day changes nothing
+        star.build_star(spark, wh, star.staged_sources(spark, wh, scope), scope)
+        assert {n: bag(df) for n, df in star.read_star(spark, wh).items()} == full
