@@ -8,6 +8,8 @@ many lines one receipt id carries.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +58,7 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.002) -> DataFrame:
     )
     # receipts >= min_support * total, compared without floating point: scale to integers.
     scale = 10**9
-    need = F.lit(int(round(min_support * scale)) * total).cast("decimal(38,0)")
+    need = F.lit(decimal.Decimal(int(round(min_support * scale)) * total)).cast("decimal(38,0)")
     sets = sets.where(F.col("receipts").cast("decimal(38,0)") * F.lit(scale) >= need)
     return sets.select("items", F.size("items").cast("int").alias("size"), "receipts")
 
