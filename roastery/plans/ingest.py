@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.nulls import NULL_TOKENS, null_if_token
 from roastery.functions.scope import Scope
-from roastery.functions.times import parse_time
+from roastery.functions.times import is_unparseable, parse_time
 from roastery.plans.concurrent import run_all
 from roastery.plans.layout import OperationalStore
 from roastery.schemas import RAW_TABLES, TableSpec
@@ -38,11 +38,24 @@ def typed_operational(raw: DataFrame, spec: TableSpec,
     return raw.select(*cols)
 
 
+class UnparseableTimeError(ValueError):
+    """Raised in strict mode when a raw time text is present but cannot be parsed."""
+
+
 def ingest_table(raw: DataFrame, spec: TableSpec, store: OperationalStore,
                  scope: Scope, mode: str | None = None,
-                 null_tokens: tuple[str, ...] = NULL_TOKENS) -> tuple[int, int, int]:
-    """Load one raw table; return (rows read, rows in scope, rows written)."""
+                 null_tokens: tuple[str, ...] = NULL_TOKENS,
+                 on_bad_time: str = "null") -> tuple[int, int, int]:
+    """Load one raw table; return (rows read, rows in scope, rows written).
+
+    ``on_bad_time="null"`` (the default) loads unparseable time text as NULL;
+    ``"fail"`` refuses the whole batch before anything is written.
+    """
     mode = mode or ("overwrite" if scope.is_full else "append")
+    if on_bad_time not in ("null", "fail"):
+        raise ValueError("on_bad_time must be 'null' or 'fail'")
+    if on_bad_time == "fail" and not raw.where(is_unparseable(spec.time_col)).isEmpty():
+        raise UnparseableTimeError(f"{spec.name}.{spec.time_col} holds unparseable time text")
 
     def in_scope(df: DataFrame) -> DataFrame:
         typed = typed_operational(df, spec, null_tokens)
@@ -61,14 +74,15 @@ def ingest_table(raw: DataFrame, spec: TableSpec, store: OperationalStore,
 
 def ingest(spark: SparkSession, sources: dict[str, DataFrame], store: OperationalStore,
            scope: Scope = Scope.full(), mode: str | None = None,
-           null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+           null_tokens: tuple[str, ...] = NULL_TOKENS, on_bad_time: str = "null") -> DataFrame:
     """Ingest every source table; one summary row per table.
 
-    ``null_tokens`` lists the text values read as missing (exact match).
+    ``null_tokens`` lists the text values read as missing (exact match);
+    ``on_bad_time`` is ``"null"`` (lenient) or ``"fail"`` (strict).
     """
     jobs = {
         name: (lambda raw=raw, name=name: ingest_table(raw, RAW_TABLES[name], store, scope,
-                                                        mode, null_tokens))
+                                                        mode, null_tokens, on_bad_time))
         for name, raw in sources.items()
     }
     rows = [(name, *counts) for name, counts in run_all(jobs)]

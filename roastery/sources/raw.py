@@ -1,8 +1,9 @@
-"""Raw input tables: one Parquet dataset per table under a root folder.
+"""Raw input tables: one dataset per table under a root folder.
 
-Columns are selected by name and cast to the declared types, so extra
-columns are dropped at the scan (column pruning) and a reordered file still
-binds correctly.
+Tables are Parquet (``<root>/<name>.parquet``) or headered CSV
+(``<root>/<name>.csv``, a file or a folder of parts). Columns are selected
+by name and cast to the declared types, so extra columns are dropped at the
+scan (column pruning) and a reordered file still binds correctly.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.schemas import RAW_TABLES, TableSpec
+from roastery.sources.csv import read_csv
 from roastery.session import use_utc
 
 
@@ -19,22 +21,31 @@ def typed(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select([F.col(n).cast(t).alias(n) for n, t in spec.columns])
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``<root>/<name>.parquet`` with its declared types."""
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read raw table ``name`` under ``root`` with its declared types.
+
+    ``fmt="csv"`` reads ``<root>/<name>.csv`` by header name; time columns
+    stay text, to be parsed day first like any other raw input.
+    """
     use_utc(spark)
     spec = RAW_TABLES[name]
+    if fmt == "csv":
+        return read_csv(spark, f"{root.rstrip('/')}/{name}.csv", spec)
+    if fmt != "parquet":
+        raise ValueError("fmt must be 'parquet' or 'csv'")
     return typed(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"), spec)
 
 
 class RawTables:
     """Lazy access to the four raw tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = use_utc(spark)
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        return read_raw(self.spark, self.root, name, self.fmt)
 
     @property
     def outlets(self) -> DataFrame:
