@@ -9,7 +9,7 @@ stored table, so the overwrite never deletes files the plan still reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from roastery.operators.history import merge_menu, merge_store_history
 from roastery.session import checkpoint_root

@@ -12,7 +12,8 @@ neither losing nor repeating rows, and a run with nothing new adds nothing.
   ``rating_by_store_stream`` keep running aggregates in the state store and
   emit updated rows each micro-batch into a changelog table, one folder per
   batch id, overwritten if the batch is replayed; ``latest_by_key`` reads the
-  current value of every key from it. No watermark is set, so rows landing
+  current value of every key from it, and ``compact_changelog`` folds it into
+  a snapshot so later reads only scan the batches after it. No watermark is set, so rows landing
   any number of days late still update their window: the state holds one row
   per key (store × hour, product, store), which grows with the calendar and
   the store and product lists, never with the number of sales.
@@ -24,6 +25,7 @@ run continuously instead.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roastery.functions.times import parse_time
 from roastery.operators import models
 from roastery.schemas import EVENT_DATE, RAW_TABLES
-from roastery.session import use_utc
+from roastery.session import checkpoint_root, use_utc
 
 
 def landing_stream(spark: SparkSession, landing: str, table: str,
@@ -156,15 +158,49 @@ def rating_by_store_stream(spark: SparkSession, landing: str, changelog: str, ch
     return _aggregate_stream(out, changelog, checkpoint, processing_time, wait)
 
 
-def latest_by_key(spark: SparkSession, changelog: str, keys: list[str],
-                  values: list[str]) -> DataFrame:
+def latest_by_key(spark: SparkSession, changelog: str, keys: list[str], values: list[str],
+                  snapshot: str | None = None, with_batch: bool = False) -> DataFrame:
     """The current value of every key: its row from the latest batch that updated it.
 
     A partial aggregate (``max_by`` over the batch id), so a key updated in
-    many batches is reduced inside each task before the shuffle.
+    many batches is reduced inside each task before the shuffle. With a
+    ``snapshot`` written by ``compact_changelog``, only the batches after it
+    are read (partition pruning on ``batch_id``) and merged with it.
     """
-    log = spark.read.parquet(changelog)
+    log = spark.read.parquet(changelog).select(*keys, *values, "batch_id")
+    if snapshot is not None and _exists(spark, snapshot):
+        snap = spark.read.parquet(snapshot)
+        upto = snap.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = log.where(F.col("batch_id") > F.lit(upto))
+        log = log.unionByName(snap.select(*keys, *values, "batch_id"))
     latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("v")
     )
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    cols = [F.col(f"v.{c}").alias(c) for c in values]
+    if with_batch:
+        cols.append(F.col("v.batch_id").alias("batch_id"))
+    return latest.select(*keys, *cols)
+
+
+def compact_changelog(spark: SparkSession, changelog: str, snapshot: str, keys: list[str],
+                      values: list[str]) -> int:
+    """Fold the changelog into a snapshot of the latest row per key; return its rows.
+
+    The merged result is checkpointed into the shared checkpoint folder
+    before it replaces the snapshot it was partly read from. Batch folders
+    are left in place for the operator's retention policy to remove.
+    """
+    checkpoint_root(spark)
+    merged = latest_by_key(spark, changelog, keys, values, snapshot, with_batch=True)
+    stable = merged.checkpoint(eager=True)
+    stable.write.mode("overwrite").parquet(snapshot)
+    return stable.count()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:  # no table there yet
+        return False

@@ -100,3 +100,23 @@ def test_rating_stream_restart_does_not_double_count(spark, scratch_dir):
     got = {r.store_id: (r.ratings, r.avg_rating)
            for r in jobs.latest_by_key(spark, log, ["store_id"], ["ratings", "avg_rating"]).collect()}
     assert got == {1: (3, 11.0 / 3), None: (1, 3.0)}
+
+
+def test_compacted_changelog_gives_the_same_latest_values(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    menu = _menu(spark)
+    log, cp = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "cp")
+    snap = os.path.join(scratch_dir, "snapshot")
+    keys, values = ["product_id"], ["units", "lines"]
+    _drop(spark, FIRST, f"{landing}/drop-1", RECEIPTS.schema)
+    jobs.units_by_product_stream(spark, f"{landing}/*", menu, log, cp)
+    jobs.compact_changelog(spark, log, snap, keys, values)
+    _drop(spark, SECOND, f"{landing}/drop-2", RECEIPTS.schema)
+    jobs.units_by_product_stream(spark, f"{landing}/*", menu, log, cp)
+    full = sorted(map(tuple, jobs.latest_by_key(spark, log, keys, values).collect()), key=repr)
+    fast = sorted(map(tuple, jobs.latest_by_key(spark, log, keys, values, snap).collect()),
+                  key=repr)
+    assert full == fast
+    jobs.compact_changelog(spark, log, snap, keys, values)  # compacting twice is safe
+    again = jobs.latest_by_key(spark, log, keys, values, snap).collect()
+    assert sorted(map(tuple, again), key=repr) == full
