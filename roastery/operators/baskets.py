@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import decimal
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roastery.session import checkpoint_root
+
 
 def baskets(fact: DataFrame) -> DataFrame:
     """One row per receipt with its ascending array of distinct product ids."""
@@ -47,20 +50,29 @@ def frequent_itemsets(fact: DataFrame, min_support: float = 0.002) -> DataFrame:
     Mining is Spark ML's parallel FP-growth. It runs with a threshold a hair
     below ``min_support``; support is then checked exactly in integers, so a
     set at exactly the threshold is never lost to floating-point rounding.
+    The baskets are kept (memory and disk) while they are counted and mined,
+    and the small result is checkpointed into the shared checkpoint folder
+    before they are released, so the sales are grouped into baskets once.
     """
-    b = baskets(fact)
-    model = FPGrowth(
-        itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0
-    ).fit(b)
-    total = b.count()
-    sets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("receipts")
-    )
-    # receipts >= min_support * total, compared without floating point: scale to integers.
-    scale = 10**9
-    need = F.lit(decimal.Decimal(int(round(min_support * scale)) * total)).cast("decimal(38,0)")
-    sets = sets.where(F.col("receipts").cast("decimal(38,0)") * F.lit(scale) >= need)
-    return sets.select("items", F.size("items").cast("int").alias("size"), "receipts")
+    spark = fact.sparkSession
+    checkpoint_root(spark)
+    b = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = b.count()
+        model = FPGrowth(
+            itemsCol="items", minSupport=min_support * (1 - 1e-9), minConfidence=1.0
+        ).fit(b)
+        sets = model.freqItemsets.select(
+            F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("receipts")
+        )
+        # receipts >= min_support * total, compared without floating point: scale to integers.
+        scale = 10**9
+        need = F.lit(decimal.Decimal(int(round(min_support * scale)) * total)).cast("decimal(38,0)")
+        sets = sets.where(F.col("receipts").cast("decimal(38,0)") * F.lit(scale) >= need)
+        out = sets.select("items", F.size("items").cast("int").alias("size"), "receipts")
+        return out.checkpoint(eager=True)
+    finally:
+        b.unpersist()
 
 
 def receipt_values(fact: DataFrame) -> DataFrame:
