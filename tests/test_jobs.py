@@ -141,3 +141,32 @@ def test_day_build_keeps_tables_equal_to_full_build(spark, root, scratch_dir):
     for _ in range(2):  # rerunning the day changes nothing
         star.build_star(spark, wh, star.staged_sources(spark, wh, scope), scope)
         assert {n: bag(df) for n, df in star.read_star(spark, wh).items()} == full
+
+
+def test_daily_refresh_extends_a_full_refresh(spark, root, scratch_dir):
+    raw = raw_sources(spark, root)
+    cut, nxt = F.lit(dt.datetime(2024, 3, 5)), F.lit(dt.datetime(2024, 3, 6))
+
+    def t(name, df):
+        return models.event_time(df, "transaction_date" if name == "receipts" else "created_at")
+
+    def before(name):
+        return raw[name].where(t(name, raw[name]) < cut)
+
+    def on_day(name):
+        return raw[name].where((t(name, raw[name]) >= cut) & (t(name, raw[name]) < nxt))
+
+    wh = Warehouse(scratch_dir)
+    refresh(spark, {n: before(n) for n in raw}, wh)  # the warehouse as of the 4th
+    refresh(spark, raw, wh, full_load=False, as_of="2024-03-06")  # then the 5th
+    stored = read_partitioned(spark, wh.star("fact_sales"), STAR_TABLES["fact_sales"])
+    # Earlier days keep the prices known then; the new day is priced by the menu so far.
+    menu_then = before("menu")
+    menu_now = menu_then.unionByName(on_day("menu"))
+    want = models.fact_sales(before("receipts"), menu_then).unionByName(
+        models.fact_sales(on_day("receipts"), menu_now))
+    assert bag(stored.drop(EVENT_DATE)) == bag(want)
+    stores = models.dim_store(before("outlets").unionByName(on_day("outlets")))
+    ok, msg = rows_equal(spark.read.parquet(wh.mart("revenue_perbulan")).collect(),
+                         marts.revenue_by_store_month(want, stores).collect())
+    assert ok, msg
