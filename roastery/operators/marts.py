@@ -41,9 +41,32 @@ def _stores(dim_store: DataFrame, with_month: bool = False) -> DataFrame:
     return dim_store.select(*cols)
 
 
+def sales_with_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Fact rows with the location label of every store row of their store id.
+
+    Inner join on ``store_id``: unknown and NULL ids drop, and a store listed
+    twice yields each fact row twice.
+    """
+    return fact.join(_stores(dim_store), "store_id")
+
+
+def sales_with_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact rows with the name of every product-dimension row of their product id."""
+    names = dim_product.select("product_id", F.col("product_detail").alias("product"))
+    return fact.join(names, "product_id")
+
+
+def ratings_with_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Ratings with the location label and creation month of every row of their store."""
+    ratings = dim_rating.select(
+        "store_id", "first_name", "rating", year_month("created_at").alias("rating_month")
+    )
+    return ratings.join(_stores(dim_store, with_month=True), "store_id")
+
+
 def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Total revenue per store location label, highest first (table total_revenue)."""
-    joined = fact.select("store_id", "revenue").join(_stores(dim_store), "store_id")
+    joined = sales_with_store(fact.select("store_id", "revenue"), dim_store)
     out = joined.groupBy("store").agg(
         F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue")
     )
@@ -52,8 +75,7 @@ def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product names with the most units sold (table top_selling_products)."""
-    names = dim_product.select("product_id", F.col("product_detail").alias("product"))
-    joined = fact.select("product_id", "transaction_qty").join(names, "product_id")
+    joined = sales_with_product(fact.select("product_id", "transaction_qty"), dim_product)
     out = joined.groupBy("product").agg(
         F.sum("transaction_qty").cast("long").alias("total_quantity_sold")
     )
@@ -62,7 +84,7 @@ def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFra
 
 def rating_by_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Mean rating per store location label, highest first (table rating_perstore)."""
-    joined = dim_rating.select("store_id", "rating").join(_stores(dim_store), "store_id")
+    joined = ratings_with_store(dim_rating, dim_store)
     out = joined.groupBy("store").agg(
         F.round(F.avg("rating"), 2).cast("double").alias("average_rating")
     )
@@ -82,7 +104,7 @@ def revenue_by_store_month(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     sales = fact.select(
         "store_id", "revenue", year_month("transaction_date").alias("year_month")
     )
-    joined = sales.join(_stores(dim_store), "store_id")
+    joined = sales_with_store(sales, dim_store)
     out = joined.groupBy("store", "year_month").agg(
         F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue")
     )
@@ -99,10 +121,7 @@ def rating_by_store_month(
     """
     if month_of not in ("store", "rating"):
         raise ValueError("month_of must be 'store' or 'rating'")
-    ratings = dim_rating.select(
-        "store_id", "rating", year_month("created_at").alias("rating_month")
-    )
-    joined = ratings.join(_stores(dim_store, with_month=True), "store_id")
+    joined = ratings_with_store(dim_rating, dim_store)
     month = "store_month" if month_of == "store" else "rating_month"
     out = joined.groupBy("store", F.col(month).alias("year_month")).agg(
         F.round(F.avg("rating"), 2).cast("double").alias("avg_rating")

@@ -161,3 +161,21 @@ FROM dim_rating r JOIN dim_store s ON r.store_id = s.store_id
 GROUP BY 1, 2
 ORDER BY year_month ASC NULLS FIRST, store ASC NULLS FIRST
 """
+
+JOIN_SALES_STORE_SQL = STAR_CTES + """
+SELECT f.store_id, f.transaction_id, f.transaction_date, f.product_id, f.unit_price,
+       f.transaction_qty, f.revenue, s.store_location AS store
+FROM fact_sales f JOIN dim_store s ON f.store_id = s.store_id
+"""
+
+JOIN_SALES_PRODUCT_SQL = STAR_CTES + """
+SELECT f.product_id, f.transaction_id, f.transaction_date, f.store_id, f.unit_price,
+       f.transaction_qty, f.revenue, p.product_detail AS product
+FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+"""
+
+JOIN_RATING_STORE_SQL = STAR_CTES + """
+SELECT r.store_id, r.first_name, r.rating, strftime(r.created_at, '%Y-%m') AS rating_month,
+       s.store_location AS store, strftime(s.created_at, '%Y-%m') AS store_month
+FROM dim_rating r JOIN dim_store s ON r.store_id = s.store_id
+"""

@@ -360,3 +360,21 @@ def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     fact = models.fact_sales(raw.receipts, raw.menu)
     return sales.price_change_impact(fact, history.price_history(raw.menu), 14)
+
+
+def join_sales_store(spark: SparkSession, root: str) -> DataFrame:
+    """Sales fact rows with the location label of their store (every matching store row)."""
+    s = star(RawTables(spark, root))
+    return marts.sales_with_store(s["fact_sales"], s["dim_store"])
+
+
+def join_sales_product(spark: SparkSession, root: str) -> DataFrame:
+    """Sales fact rows with the name of their product (every matching product row)."""
+    s = star(RawTables(spark, root))
+    return marts.sales_with_product(s["fact_sales"], s["dim_product"])
+
+
+def join_rating_store(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings with the location label and creation month of their store."""
+    s = star(RawTables(spark, root))
+    return marts.ratings_with_store(s["dim_rating"], s["dim_store"])
