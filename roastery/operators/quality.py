@@ -140,24 +140,41 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_references(receipts: DataFrame, reviews: DataFrame, outlets: DataFrame,
                       menu: DataFrame) -> DataFrame:
-    """Rows and distinct ids of sales and reviews pointing at unknown stores or products."""
-    store_ids = outlets.select("store_id").where(F.col("store_id").isNotNull()).distinct()
-    product_ids = menu.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-
-    def check(name: str, df: DataFrame, col: str, ids: DataFrame) -> DataFrame:
-        refs = df.select(col).where(F.col(col).isNotNull())
-        orphans = refs.join(ids, col, "left_anti")
-        return orphans.agg(
-            F.count(F.lit(1)).alias("orphan_rows"), F.countDistinct(col).alias("orphan_ids")
-        ).select(F.lit(name).alias("check_name"), "orphan_rows", "orphan_ids")
-
-    return reduce(
-        DataFrame.unionByName,
-        [
-            check("receipts.store_id", receipts, "store_id", store_ids),
-            check("receipts.product_id", receipts, "product_id", product_ids),
-            check("reviews.store_id", reviews, "store_id", store_ids),
-        ],
+    """Rows and distinct ids of sales and reviews pointing at unknown stores or products.
+
+    Each referencing table is scanned once: it is joined (left) to the small
+    lists of known store and product ids, and conditional counts give the
+    orphan rows and orphan ids of every check together.
+    """
+    stores = outlets.select("store_id").where(F.col("store_id").isNotNull()).distinct()
+    stores = stores.withColumn("_store_known", F.lit(True))
+    products = menu.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    products = products.withColumn("_product_known", F.lit(True))
+
+    def orphan(col: str, flag: str) -> F.Column:
+        return F.col(col).isNotNull() & F.col(flag).isNull()
+
+    sales = receipts.select("store_id", "product_id").join(stores, "store_id", "left")
+    sales = sales.join(products, "product_id", "left")
+    s = orphan("store_id", "_store_known")
+    p = orphan("product_id", "_product_known")
+    sales_counts = sales.agg(
+        F.count_if(s).alias("store_rows"),
+        F.countDistinct(F.when(s, F.col("store_id"))).alias("store_ids"),
+        F.count_if(p).alias("product_rows"),
+        F.countDistinct(F.when(p, F.col("product_id"))).alias("product_ids"),
+    ).selectExpr(
+        "stack(2, 'receipts.store_id', store_rows, store_ids, "
+        "'receipts.product_id', product_rows, product_ids) AS (check_name, orphan_rows, orphan_ids)"
+    )
+    rated = reviews.select("store_id").join(stores, "store_id", "left")
+    r = orphan("store_id", "_store_known")
+    review_counts = rated.agg(
+        F.count_if(r).alias("orphan_rows"),
+        F.countDistinct(F.when(r, F.col("store_id"))).alias("orphan_ids"),
+    ).select(F.lit("reviews.store_id").alias("check_name"), "orphan_rows", "orphan_ids")
+    return sales_counts.unionByName(review_counts).select(
+        "check_name", F.col("orphan_rows").cast("long"), F.col("orphan_ids").cast("long")
     )
 
 
