@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roastery.functions.nulls import null_if_token
 from roastery.functions.scope import Scope
 from roastery.functions.times import parse_time
-from roastery.schemas import EVENT_DATE, MONEY, PRICE
+from roastery.schemas import MONEY, PRICE
 
 FULL = Scope.full()
 
@@ -179,10 +179,6 @@ def fact_sales(receipts: DataFrame, menu: DataFrame, scope: Scope = FULL) -> Dat
     return price_sales(clean_sales(receipts, scope), menu)
 
 
-def with_event_date(df: DataFrame, time_col: str) -> DataFrame:
-    """Add the partition column: the UTC day of ``time_col`` (NULL stays NULL)."""
-    return df.withColumn(EVENT_DATE, F.to_date(F.col(time_col)))
-
 
 MODELS = {
     "dim_store": lambda raw, scope=FULL: dim_store(raw["outlets"], scope),
