@@ -2,9 +2,9 @@
 
 Each function takes a ``SparkSession`` and ``root``, the folder holding the
 raw ``outlets``, ``menu``, ``receipts`` and ``reviews`` Parquet tables, and
-returns the result as a DataFrame. Models that the warehouse stores are
-written to a fresh folder under the session's shared checkpoint folder and
-read back, so the result is the stored table.
+returns the result as a DataFrame. Models and marts, which the warehouse
+stores, are written to a fresh folder under the session's shared checkpoint
+folder and read back, so the result is the stored table.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from roastery.session import run_folder
 from roastery.sources.raw import RawTables
 from roastery.sources.tables import read_partitioned, write_partitioned, write_replace
 
-# Run date of the sample calendar; the previous-day models default to it.
+# Default run date of the previous-day reports; pass ``as_of`` to choose another.
 DEFAULT_AS_OF = "2024-03-06"
 
 
