@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,15 @@ def test_daily_refresh_extends_a_full_refresh(spark, root, scratch_dir):
     ok, msg = rows_equal(spark.read.parquet(wh.mart("revenue_perbulan")).collect(),
                          marts.revenue_by_store_month(want, stores).collect())
     assert ok, msg
+
+
+def test_refresh_through_a_database_equals_parquet_store(spark, root, scratch_dir):
+    url = f"jdbc:derby:memory:ops{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    wh_db = Warehouse(os.path.join(scratch_dir, "db"))
+    store = OperationalStore(wh_db, url=url, properties=props,
+                             split_column={"receipts": "transaction_id"}, num_partitions=4)
+    via_db = refresh(spark, raw_sources(spark, root), wh_db, store=store)
+    via_files = refresh(spark, raw_sources(spark, root), Warehouse(os.path.join(scratch_dir, "f")))
+    ok, msg = rows_equal(via_db.collect(), via_files.collect())
+    assert ok, msg
