@@ -13,11 +13,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import decimal
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastery.functions.times import year_month
 from roastery.operators.baskets import receipt_values
+from roastery.session import checkpoint_root
 
 # Hash values are mapped to [0, 1) with this many buckets.
 SAMPLE_BUCKETS = 1 << 30
@@ -44,15 +47,19 @@ def approx_receipt_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> D
 
 
 def heavy_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products on at least ``share`` of all sale lines, with their line counts."""
+    """Products on at least ``share`` of all sale lines, with their line counts.
+
+    The per-product counts (one row per product) are checkpointed into the
+    shared checkpoint folder, so the sales are counted once; their sum is the
+    total number of lines, and the threshold is then compared in integers.
+    """
+    checkpoint_root(fact.sparkSession)
     counts = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_est"))
-    # The window runs over per-product counts only: one row per product.
-    counts = counts.withColumn("_total", F.sum("lines_est").over(Window.partitionBy()))
-    # lines >= share * total, compared in integers.
+    counts = counts.checkpoint(eager=True)
+    total = counts.agg(F.sum("lines_est")).first()[0] or 0
     scale = 10**9
-    keep = F.col("lines_est").cast("decimal(38,0)") * F.lit(scale) >= F.lit(
-        int(round(share * scale))
-    ).cast("decimal(38,0)") * F.col("_total").cast("decimal(38,0)")
+    need = F.lit(decimal.Decimal(int(round(share * scale)) * total)).cast("decimal(38,0)")
+    keep = F.col("lines_est").cast("decimal(38,0)") * F.lit(scale) >= need
     return counts.where(keep).select("product_id", F.col("lines_est").cast("long"))
 
 
