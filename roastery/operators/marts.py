@@ -116,8 +116,8 @@ def rating_by_store_month(
 ) -> DataFrame:
     """Mean rating per store location and month (table rating_perbulan).
 
-    ``month_of="store"`` takes the month the store record was created, as the
-    original report does; ``month_of="rating"`` takes the month of the review.
+    ``month_of="store"`` (the mart's established definition) takes the month the
+    store record was created; ``month_of="rating"`` takes the month of the review.
     """
     if month_of not in ("store", "rating"):
         raise ValueError("month_of must be 'store' or 'rating'")
@@ -129,7 +129,7 @@ def rating_by_store_month(
     return out.select("store", "year_month", "avg_rating").orderBy(*by_month())
 
 
-# Mart table name → (builder over the star tables, contract of its rows).
+# Mart table name → builder of its rows over the star tables.
 MART_TABLES = {
     "total_revenue": lambda s: revenue_by_store(s["fact_sales"], s["dim_store"]),
     "top_selling_products": lambda s: top_products(s["fact_sales"], s["dim_product"]),

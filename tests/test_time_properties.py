@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from roastery.functions.times import parse_time
 
 
-def reference_parse(text):
+def plain_python_parse(text):
     """Plain-Python reading of the documented spellings; None when not one of them."""
     if text is None:
         return None
@@ -64,7 +64,7 @@ def time_text(draw):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(time_text(), min_size=50, max_size=300))
-def test_parse_time_matches_reference(spark, texts):
+def test_parse_time_matches_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_time("s")).collect()]
-    assert got == [reference_parse(t) for t in texts]
+    assert got == [plain_python_parse(t) for t in texts]
