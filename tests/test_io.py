@@ -40,6 +40,7 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, scratch_dir):
 
 def test_csv_reads_by_header_name_and_keeps_microseconds(spark, scratch_dir):
     landed = dt.datetime(2024, 3, 5, 10, 0, 0, 123456)
+    # Made-up sales lines for the test, one with every value missing.
     rows = [(7, "05-03-2024 09:00:00", 1, 2, 3, landed), (None, None, None, None, None, landed)]
     df = spark.createDataFrame(rows, RECEIPTS.schema)
     path = os.path.join(scratch_dir, "receipts.csv")
@@ -58,6 +59,7 @@ def test_empty_csv_has_header_and_declared_types(spark, scratch_dir):
 
 
 def test_csv_infer_widens_integers(spark, scratch_dir):
+    # Made-up reviews for the test; one score is NaN.
     rows = [(1, "Ana", float("nan"), "05-03-2024 10:00:00", dt.datetime(2024, 3, 5, 11)),
             (2, "Bo", 4.5, "2-3-2024", dt.datetime(2024, 3, 5, 12))]
     df = spark.createDataFrame(rows, "store_id long, first_name string, rating double, "
@@ -71,6 +73,7 @@ def test_csv_infer_widens_integers(spark, scratch_dir):
 
 def test_jdbc_replace_and_parallel_ranges(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    # Made-up sales lines for the test; every seventh has no id.
     rows = [(i if i % 7 else None, f"{i:02d}-03-2024 10:00:00", i % 3, i, 1,
              dt.datetime(2024, 3, 1) + dt.timedelta(hours=i)) for i in range(1, 29)]
     rows.append(rows[0])  # a repeated row stays repeated
