@@ -31,7 +31,12 @@ def product_pairs(fact: DataFrame) -> DataFrame:
     Pairs are generated inside each basket from its sorted item array, then
     counted with a partial aggregate; no join of the sales with themselves.
     """
-    pairs = baskets(fact).select(
+    return pairs_in_baskets(baskets(fact))
+
+
+def pairs_in_baskets(b: DataFrame) -> DataFrame:
+    """Receipt counts of every product pair, from baskets of sorted distinct items."""
+    pairs = b.select(
         F.explode(
             F.expr(
                 "flatten(transform(items, (a, i) -> "
@@ -87,25 +92,34 @@ def basket_lift(fact: DataFrame) -> DataFrame:
     ``receipts`` is the number of receipts holding both products; confidence
     a→b is that count over the receipts holding a; lift compares the pair's
     support with what independent purchases would give (1 = no affinity).
-    Pair counts come from ``product_pairs``; per-product receipt counts and
-    the receipt total are aggregates bounded by the product list.
+    Pair counts, per-product receipt counts and the receipt total all come
+    from one set of baskets, kept (memory and disk) while they are used; the
+    result, bounded by the product list squared, is checkpointed into the
+    shared checkpoint folder before the baskets are released.
     """
-    items = fact.select("transaction_id", "product_id").distinct()
-    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    # The receipt total is one number: read it once and use it as a literal.
-    r = F.lit(float(fact.agg(F.countDistinct("transaction_id")).first()[0] or 0))
-    pairs = product_pairs(fact)
-    a = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("receipts_a"))
-    b = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("receipts_b"))
-    out = pairs.join(a, "product_a").join(b, "product_b")
-    return out.select(
-        "product_a",
-        "product_b",
-        "receipts",
-        "receipts_a",
-        "receipts_b",
-        (F.col("receipts") / r).alias("support"),
-        (F.col("receipts") / F.col("receipts_a")).alias("confidence_a_to_b"),
-        (F.col("receipts") / F.col("receipts_b")).alias("confidence_b_to_a"),
-        (F.col("receipts") * r / (F.col("receipts_a") * F.col("receipts_b"))).alias("lift"),
-    )
+    checkpoint_root(fact.sparkSession)
+    b = baskets(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        r = F.lit(float(b.count()))
+        per_product = b.select(F.explode("items").alias("product_id")).groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        a = per_product.select(F.col("product_id").alias("product_a"),
+                               F.col("n").alias("receipts_a"))
+        c = per_product.select(F.col("product_id").alias("product_b"),
+                               F.col("n").alias("receipts_b"))
+        out = pairs_in_baskets(b).join(a, "product_a").join(c, "product_b")
+        out = out.select(
+            "product_a",
+            "product_b",
+            "receipts",
+            "receipts_a",
+            "receipts_b",
+            (F.col("receipts") / r).alias("support"),
+            (F.col("receipts") / F.col("receipts_a")).alias("confidence_a_to_b"),
+            (F.col("receipts") / F.col("receipts_b")).alias("confidence_b_to_a"),
+            (F.col("receipts") * r / (F.col("receipts_a") * F.col("receipts_b"))).alias("lift"),
+        )
+        return out.checkpoint(eager=True)
+    finally:
+        b.unpersist()
