@@ -140,8 +140,13 @@ def dim_rating(reviews: DataFrame, scope: Scope = FULL) -> DataFrame:
 
 
 def clean_sales(receipts: DataFrame, scope: Scope = FULL) -> DataFrame:
-    """Sale lines with all five source columns present and the time parsed."""
-    return sales_rows(receipts).where(
+    """Sale lines with all five source columns present and the time parsed.
+
+    The id and quantity checks are applied to the raw columns first, so they
+    reach the Parquet scan as pushed filters.
+    """
+    ids = ("transaction_id", "store_id", "product_id", "transaction_qty")
+    return sales_rows(receipts.where(all_present(*ids))).where(
         scope.predicate("transaction_date") & all_present(*REQUIRED["fact_sales"])
     )
 

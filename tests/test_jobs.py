@@ -183,3 +183,19 @@ def test_refresh_through_a_database_equals_parquet_store(spark, root, scratch_di
     via_files = refresh(spark, raw_sources(spark, root), Warehouse(os.path.join(scratch_dir, "f")))
     ok, msg = rows_equal(via_db.collect(), via_files.collect())
     assert ok, msg
+
+
+def test_sales_scan_is_pruned_and_menu_join_is_size_checked(spark, root, capsys):
+    raw = reports.RawTables(spark, root)
+    fact = models.fact_sales(raw.receipts, raw.menu)
+    df = marts.revenue_by_store_month(fact, models.dim_store(raw.outlets))
+    capsys.readouterr()
+    df.explain("formatted")
+    plan = capsys.readouterr().out
+    scan = plan[plan.index("receipts.parquet"):]
+    scan = scan[:scan.index("ReadSchema")] + scan[scan.index("ReadSchema"):].splitlines()[0]
+    assert "landed_at" not in scan
+    assert "IsNotNull(transaction_id)" in scan and "IsNotNull(store_id)" in scan
+    # No hint forces it: the small menu and store sides pass Spark's size check.
+    assert "BroadcastHashJoin" in plan
+    assert "broadcast" not in df._jdf.queryExecution().analyzed().toString().lower()
