@@ -41,15 +41,15 @@ def slices(column: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
     yield column.slice(start)
 
 
-def text_udf(work: Callable[[list], pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF that applies ``work`` to lists of texts, a bounded slice at a time.
+def text_udf(work: Callable[[list], pa.Array], returns: str, limit: int = BATCH_BYTES) -> Callable[..., Column]:
+    """An Arrow UDF that applies ``work`` to lists of texts of about ``limit`` bytes at a time.
 
     It is declared non-deterministic only to keep the optimizer from
     running it a second time inside a filter that was pushed below it.
     """
 
     def run(column: pa.Array) -> pa.Array:
-        done = [work(part.to_pylist()) for part in slices(column)]
+        done = [work(part.to_pylist()) for part in slices(column, limit)]
         return pa.concat_arrays(done) if done else work([])
 
     run.__annotations__ = {"column": pa.Array, "return": pa.Array}

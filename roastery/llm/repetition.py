@@ -22,6 +22,7 @@ SPACES = " \t\n\v\f\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "n_covered_words", "longest_repeat")
 WINDOW = 3
+SLICE_BYTES = 1 << 20  # of text in one suffix array, which takes some 50 times as much memory
 
 
 def prefix_ranks(ids: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
@@ -128,7 +129,7 @@ def repetition_measures(text: Column, min_repeat: int = 10) -> Column:
         found = measure(texts, min_repeat)
         return pa.StructArray.from_arrays([pa.array(found[m]) for m in MEASURES], list(MEASURES))
 
-    return text_udf(work, ", ".join(f"{m} long" for m in MEASURES))(text)
+    return text_udf(work, ", ".join(f"{m} long" for m in MEASURES), SLICE_BYTES)(text)
 
 
 def verdicts(m: Column, max_covered: float = 0.3, max_longest: int = 150, min_words: int = 50,
