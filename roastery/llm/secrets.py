@@ -108,7 +108,11 @@ def scan_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataF
               .groupBy("text_key")
               .agg(F.array_sort(F.collect_list(F.when((F.col("span.kind") < 3) | live, F.col("span")))).alias("all"),
                    F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied")))
-    return (found.drop("more").join(judged, "text_key", "left")
+    # Rows without finds need no answer; a key of their own keeps copies of one text from meeting in one task.
+    key = F.when(F.size("base") + F.size("more") > 0, F.col("text_key"))
+    own = F.coalesce(key, F.xxhash64("doc_id", "source", "text_key"))
+    return (found.withColumn("__own", own)
+            .join(judged.withColumnRenamed("text_key", "__own"), "__own", "left")
             .select("doc_id", "text_key", "base", F.coalesce("all", F.array().cast(SPAN)).alias("spans"),
                     *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_copied"))))
 
