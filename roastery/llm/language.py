@@ -26,6 +26,7 @@ MAX_LANGUAGES = 1000
 SAMPLE_DOCUMENTS = 50_000
 SAMPLE_PARTITIONS = 32
 UNKNOWN = "und"
+SLICE_BYTES = 1 << 20  # of text at a time, whose n-grams take some 100 times as much memory
 
 
 @lru_cache(maxsize=1)
@@ -75,7 +76,7 @@ def bin_counts(docs: DataFrame) -> DataFrame:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             first = 0
-            for part in slices(batch.column(0)):
+            for part in slices(batch.column(0), SLICE_BYTES):
                 langs = np.array(batch.column(1).slice(first, len(part)).to_pylist(), object)
                 first += len(part)
                 bins, n = grams(part.to_pylist())
@@ -137,7 +138,7 @@ def predicted_language(text: Column, languages: list[str], weights: np.ndarray,
         names = pa.array([languages[i] if i >= 0 else UNKNOWN for i in best], pa.string())
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
-    return text_udf(work, "lang_pred string, score double")(text)
+    return text_udf(work, "lang_pred string, score double", SLICE_BYTES)(text)
 
 
 def held_out(doc_id: Column) -> Column:
