@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roastery.llm.common import slices
+from roastery.llm.common import slices, stored
 from roastery.llm.url_rules import host_and_path
 
 # Elements that can hold a page's main text, and so make up paths.
@@ -35,6 +35,7 @@ BOILERPLATE = re.compile(
     r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 TOP_VOTES = 3
+BROADCAST_HOSTS = 200_000
 
 
 class Node:
@@ -191,9 +192,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one space in page order, each with its white space
     reduced to single spaces. Null html counts as empty, and pages without a
-    host vote together. Repeated rows and ids stay.
+    host vote together. Repeated rows and ids stay. Up to ``BROADCAST_HOSTS``
+    winning paths go to every task, so that no page is shuffled; more are
+    joined by host.
     """
+    paths = stored(host_paths(pages), "host-paths")
+    if paths.count() <= BROADCAST_HOSTS:
+        paths = F.broadcast(paths)
     placed = (pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-              .join(host_paths(pages), "host", "left"))
+              .join(paths, "host", "left"))
     return (placed.select("page_id", "url", main_text_column().alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
