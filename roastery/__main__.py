@@ -3,6 +3,7 @@
     python -m roastery list
     python -m roastery run revenue_by_store_month --raw s3a://bucket/raw --out s3a://bucket/out
     python -m roastery run full_refresh --raw /data/raw --show 20
+    python -m roastery catch-up --raw /data/landing --format csv --warehouse s3a://bucket/warehouse
 
 Run it with ``python -m roastery`` or ``spark-submit roastery/__main__.py``;
 the session's own configuration (master, checkpoint folder) is used as given.
@@ -15,7 +16,11 @@ import inspect
 import sys
 
 from roastery import reports
+from roastery.functions.times import as_datetime
 from roastery.plans import runs
+from roastery.plans.catch_up import catch_up
+from roastery.plans.layout import Warehouse
+from roastery.sources.raw import RawTables
 
 
 def runnable() -> dict:
@@ -41,6 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--raw", required=True, help="folder holding the raw tables")
     run.add_argument("--out", help="write the result here (Parquet, replaced)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is absent")
+    keep = sub.add_parser("catch-up", help="bring a named warehouse up to date with the raw tables")
+    keep.add_argument("--raw", required=True, help="folder holding the raw tables")
+    keep.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    keep.add_argument("--warehouse", required=True, help="folder of the warehouse, found again by later runs")
+    keep.add_argument("--until", help="take only rows landed before this UTC time")
     args = parser.parse_args(argv)
 
     table = runnable()
@@ -49,6 +59,15 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines() or [""]
             print(f"{name:32s} {summary[0]}")
         return 0
+    if args.command == "catch-up":
+        from pyspark.sql import SparkSession
+
+        spark = SparkSession.builder.appName("roastery-catch-up").getOrCreate()
+        raw = RawTables(spark, args.raw, fmt=args.format)
+        until = as_datetime(args.until) if args.until else None
+        new = catch_up(spark, Warehouse(args.warehouse), {name: raw[name] for name in runs.TABLES}, until)
+        print("The warehouse is up to date." if new else "Nothing new.")
+        return 0
     if args.name not in table:
         parser.error(f"unknown report or job: {args.name}")
 

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from roastery.functions.nulls import is_missing_text
 
 # Shapes of the accepted spellings.
-DAY_FIRST_DASH = r"^\d{1,2}-\d{1,2}-\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
-DAY_FIRST_SLASH = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{2}(:\d{2})?)?$"
-ISO_UTC_OR_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?$"
+DAY_FIRST_DASH = r"^\d{1,2}-\d{1,2}-\d{4}$"
+DAY_FIRST_SLASH = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+ISO_UTC_OR_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2})?$"
 
-# Datetime patterns applied once the shape matched; the time part is optional.
-DASH_PATTERN = "d-M-yyyy[ H:mm[:ss]]"
-SLASH_PATTERN = "d/M/yyyy[ H:mm[:ss]]"
+# Datetime patterns applied once the shape matched.
+DASH_PATTERN = "d-M-yyyy"
+SLASH_PATTERN = "d/M/yyyy H:mm"
 
 # The dominant spelling, parsed first: 19 characters, every field fixed-width.
 MAIN_PATTERN = "dd-MM-yyyy HH:mm:ss"

@@ -317,12 +317,17 @@ FROM pairs p JOIN per_product pa ON p.product_a = pa.product_id
 JOIN per_product pb ON p.product_b = pb.product_id, total t
 """
 
-REFUND_RATE_BY_STORE_SQL = STAR_CTES + """
+REFUND_RATE_BY_STORE_SQL = STAR_CTES + _PRICE_VERSIONS + """
+, priced AS (
+  SELECT s.*, (SELECT COALESCE(arg_max(v.unit_price, v.valid_from) FILTER (WHERE v.valid_from <= s.transaction_date),
+                               arg_min(v.unit_price, v.valid_from))
+               FROM versions v WHERE v.product_id = s.product_id) * transaction_qty AS revenue
+  FROM clean_sales s WHERE product_id IN (SELECT product_id FROM menu))
 SELECT store_id, strftime(transaction_date, '%Y-%m') AS year_month, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE transaction_qty < 0) AS refund_lines,
        (COUNT(*) FILTER (WHERE transaction_qty < 0)) / COUNT(*) AS refund_share,
        CAST(SUM(CASE WHEN transaction_qty < 0 THEN revenue END) AS DECIMAL(38,2)) AS refunded_revenue
-FROM fact_sales GROUP BY 1, 2
+FROM priced GROUP BY 1, 2
 """
 
 PRICE_CHANGE_IMPACT_SQL = STAR_CTES + _PRICE_VERSIONS + """
@@ -334,7 +339,7 @@ PRICE_CHANGE_IMPACT_SQL = STAR_CTES + _PRICE_VERSIONS + """
 daily AS (
   SELECT product_id AS sold_product, CAST(transaction_date AS DATE) AS sale_date,
          SUM(transaction_qty) AS units
-  FROM fact_sales GROUP BY 1, 2)
+  FROM clean_sales GROUP BY 1, 2)
 SELECT c.product_id, c.unit_price, c.valid_from, c.prev_price,
        CAST(COALESCE(SUM(CASE WHEN d.sale_date < c.change_date THEN d.units END), 0) AS BIGINT)
          AS units_before,
@@ -346,5 +351,6 @@ SELECT c.product_id, c.unit_price, c.valid_from, c.prev_price,
 FROM changes c LEFT JOIN daily d
   ON d.sold_product = c.product_id
  AND d.sale_date >= c.change_date - INTERVAL 14 DAY AND d.sale_date < c.change_date + INTERVAL 14 DAY
+WHERE c.prev_price IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roastery.functions.nulls import null_if_token
 from roastery.functions.times import parse_time
-from roastery.schemas import PRICE
+from roastery.schemas import MONEY, PRICE
 
 
 def store_versions(outlets: DataFrame) -> DataFrame:
@@ -113,3 +113,33 @@ def price_history(menu: DataFrame) -> DataFrame:
         F.col("created_at").alias("valid_from"),
         F.lead("created_at").over(w).alias("valid_to"),
     )
+
+
+def in_force(versions: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """One row per key with all its versions, oldest first, to look values up at a time."""
+    return versions.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("valid_from", value))).alias(name))
+
+
+def value_at(versions: str, value: str, time: str) -> F.Column:
+    """The value in force at ``time``; before the first version, that of the first one."""
+    begun = F.filter(versions, lambda v: v["valid_from"] <= F.col(time))
+    return F.coalesce(F.try_element_at(begun, F.lit(-1)), F.try_element_at(versions, F.lit(1)))[value]
+
+
+def sales_point_in_time(sales: DataFrame, menu: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Each sale line once, with the price and the store location in force at the time of sale.
+
+    ``sales`` are clean lines. Lines of products that are not on the menu
+    drop; one without any dated price has none. Versions join as one row per
+    product and store, so re-priced or relocated records never multiply a line.
+    """
+    listed = menu.select(F.col("product_id").cast("long")).where("product_id is not null").distinct()
+    prices = listed.join(in_force(price_history(menu), "product_id", "unit_price", "prices"), "product_id", "left")
+    stores = in_force(merge_store_history(None, outlets), "store_id", "store_location", "places")
+    rows = sales.join(prices, "product_id").join(stores, "store_id", "left")
+    price = value_at("prices", "unit_price", "transaction_date")
+    return rows.select(
+        "transaction_id", "transaction_date", "store_id",
+        value_at("places", "store_location", "transaction_date").alias("store_location"),
+        "product_id", price.alias("unit_price"), "transaction_qty",
+        (price * F.col("transaction_qty")).cast(MONEY).alias("revenue"))

@@ -36,3 +36,11 @@ def rating_trend_by_store(dim_rating: DataFrame) -> DataFrame:
         F.col("avg_rating") - F.lag("avg_rating").over(w),
     )
     return monthly.select("store_id", "year_month", "ratings", "avg_rating", change.alias("change"))
+
+
+def repeat_reviewers(dim_rating: DataFrame) -> DataFrame:
+    """Reviewers (store and exact first name) with two reviews or more; re-sent reviews count once."""
+    reviews = dim_rating.where("store_id is not null").distinct()
+    return reviews.groupBy("store_id", "first_name").agg(
+        F.count("*").alias("reviews"), F.min("rating").alias("lowest"), F.max("rating").alias("highest"),
+        (F.max("rating") - F.min("rating")).alias("spread")).where("reviews > 1")

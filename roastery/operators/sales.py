@@ -269,6 +269,8 @@ def rating_vs_revenue(by_store_month: DataFrame, by_review_month: DataFrame) ->
 def refund_rate_by_store(fact: DataFrame) -> DataFrame:
     """Refund lines (negative quantity) per store id and UTC month, with their share and value.
 
+    ``fact`` has each line once, at the price in force when it was sold.
+
     ``refunded_revenue`` is the exact sum of the refund lines' revenue (a
     negative amount), NULL when none of them has a price.
     """
@@ -291,6 +293,8 @@ def refund_rate_by_store(fact: DataFrame) -> DataFrame:
 def price_change_impact(fact: DataFrame, versions: DataFrame, days: int = 14) -> DataFrame:
     """Units of a product sold in the ``days`` days before and after each price change.
 
+    ``fact`` has each sale line once. A product's first price is no change.
+
     ``versions`` are the price intervals of ``price_history``. Sales are first
     reduced to units per product and UTC day, then range-joined to the
     versions on product id with the day inside [change day - days, change
@@ -308,7 +312,7 @@ def price_change_impact(fact: DataFrame, versions: DataFrame, days: int = 14) ->
         "valid_from",
         F.lag("unit_price").over(w).alias("prev_price"),
         F.to_date("valid_from").alias("change_date"),
-    )
+    ).where("prev_price is not null")
     near = (
         (F.col("sold_product") == F.col("product_id"))
         & (F.col("sale_date") >= F.date_sub("change_date", days))
@@ -323,3 +327,20 @@ def price_change_impact(fact: DataFrame, versions: DataFrame, days: int = 14) ->
         F.coalesce(F.sum(after), F.lit(0)).cast("long").alias("units_after"),
     )
     return out.withColumn("units_change", F.col("units_after") - F.col("units_before"))
+
+
+def payment_reconciliation(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Receipts whose paid total differs from their sold total, or that have only one of the two.
+
+    ``lines`` has each sale line once. Both sides are added up per receipt
+    before they are joined; a total without any amount is NULL.
+    """
+    sold = lines.groupBy("transaction_id").agg(F.sum("revenue").cast(MONEY).alias("sold_total"),
+                                               F.lit(True).alias("sold"))
+    paid = payments.where("transaction_id is not null").groupBy("transaction_id").agg(
+        F.sum("amount").cast(MONEY).alias("paid_total"), F.lit(True).alias("paid"))
+    status = (F.when(F.col("paid").isNull(), "no_payment").when(F.col("sold").isNull(), "no_sale")
+              .when(~F.col("sold_total").eqNullSafe(F.col("paid_total")), "differs"))
+    return (sold.join(paid, "transaction_id", "full").withColumn("status", status).where("status is not null")
+            .select("transaction_id", "status", "sold_total", "paid_total",
+                    (F.col("paid_total") - F.col("sold_total")).cast(MONEY).alias("difference")))

@@ -22,10 +22,11 @@ def _full(regex: str) -> str:
 def parse_time_sql(col: str) -> str:
     """DuckDB expression: lenient day-first parse of raw time text to naive UTC."""
     return (
-        f"(CASE WHEN regexp_full_match({col}, '{_full(DAY_FIRST_DASH)}') "
-        f"THEN try_strptime({col}, ['%d-%m-%Y %H:%M:%S', '%d-%m-%Y %H:%M', '%d-%m-%Y']) "
+        f"(CASE WHEN regexp_full_match({col}, '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+        f"THEN try_strptime({col}, '%d-%m-%Y %H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '{_full(DAY_FIRST_DASH)}') THEN try_strptime({col}, '%d-%m-%Y') "
         f"WHEN regexp_full_match({col}, '{_full(DAY_FIRST_SLASH)}') "
-        f"THEN try_strptime({col}, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y']) "
+        f"THEN try_strptime({col}, '%d/%m/%Y %H:%M') "
         f"WHEN regexp_full_match({col}, '{_full(ISO_UTC_OR_OFFSET)}') "
         f"THEN try_cast(try_cast({col} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) END)"
     )

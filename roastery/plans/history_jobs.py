@@ -9,17 +9,10 @@ stored table, so the overwrite never deletes files the plan still reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 
 from roastery.operators.history import merge_menu, merge_store_history
 from roastery.session import checkpoint_root
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None  # the table does not exist yet: the first merge creates it
+from roastery.sources.tables import read_if_exists
 
 
 def _replace(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
@@ -31,11 +24,11 @@ def _replace(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
 
 def merge_store_history_table(spark: SparkSession, path: str, outlets: DataFrame) -> DataFrame:
     """Upsert outlets records into the versioned store table at ``path``."""
-    merged = merge_store_history(_read_or_none(spark, path), outlets)
+    merged = merge_store_history(read_if_exists(spark, path), outlets)
     return _replace(spark, merged, path)
 
 
 def merge_menu_table(spark: SparkSession, path: str, menu: DataFrame) -> DataFrame:
     """Upsert menu records into the current product table at ``path`` by product id."""
-    merged = merge_menu(_read_or_none(spark, path), menu)
+    merged = merge_menu(read_if_exists(spark, path), menu)
     return _replace(spark, merged, path)

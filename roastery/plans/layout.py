@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from roastery.functions.scope import Scope
-from roastery.schemas import TableSpec
+from roastery.schemas import RAW_TABLES, TableSpec
 from roastery.sources import jdbc
+from roastery.sources.tables import replace_present_days, write_partitioned
 
 
 def operational_schema(spec: TableSpec) -> StructType:
@@ -64,13 +65,20 @@ class OperationalStore:
     num_partitions: int = 8
 
     def write(self, df: DataFrame, table: str, mode: str) -> None:
+        """``overwrite``, ``append``, or for Parquet ``replace_days``: the days that ``df`` has rows for."""
         if self.url:
+            if mode == "replace_days":
+                raise ValueError("a database table cannot replace single days")
             if mode == "overwrite":
                 jdbc.write_replace(df, self.url, table, self.properties)
             else:
                 jdbc.write_append(df, self.url, table, self.properties)
+            return
+        path, time_col = self.warehouse.operational(table), RAW_TABLES[table].time_col
+        if mode == "replace_days":
+            replace_present_days(df, path, time_col)
         else:
-            df.write.mode(mode).parquet(self.warehouse.operational(table))
+            write_partitioned(df, path, time_col, "replace" if mode == "overwrite" else mode)
 
     def read(self, spark: SparkSession, spec: TableSpec, scope: Scope) -> DataFrame:
         """Read a table's rows in scope; the filter is evaluated at the source."""
@@ -82,5 +90,5 @@ class OperationalStore:
             )
         df = spark.read.schema(operational_schema(spec)).parquet(
             self.warehouse.operational(spec.name)
-        )
+        ).select(*spec.names)
         return df.where(scope.predicate(spec.time_col)) if not scope.is_full else df

@@ -17,11 +17,12 @@ from roastery.plans.ingest import typed_operational
 from roastery.plans.layout import Warehouse
 from roastery.plans.stage import stage_frame
 from roastery.schemas import RECEIPTS
+from roastery.sources.tables import write_replace
 
 
 def quarantine_sales(spark: SparkSession, wh: Warehouse, receipts: DataFrame,
                      menu: DataFrame) -> DataFrame:
-    """Write valid lines and the quarantine table; return the count per reason."""
+    """Write valid lines and the quarantine table; return the stored count per reason."""
     checked_path = wh.table("receipts_checked")
     validate_sales(receipts, menu).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
@@ -31,9 +32,9 @@ def quarantine_sales(spark: SparkSession, wh: Warehouse, receipts: DataFrame,
         "staging": lambda: stage_frame(typed_operational(valid, RECEIPTS), wh, "receipts"),
         "quarantine": lambda: bad.write.mode("overwrite").parquet(wh.table("receipts_quarantine")),
     })
-    return spark.read.parquet(wh.table("receipts_quarantine")).groupBy("reason").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    counts = read_quarantine(spark, wh).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    write_replace(counts, wh.table("receipts_quarantine_counts"))
+    return spark.read.parquet(wh.table("receipts_quarantine_counts"))
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -352,14 +352,33 @@ def basket_lift(spark: SparkSession, root: str) -> DataFrame:
 
 def refund_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
     """Refund lines, share and refunded revenue per store and month."""
-    return sales.refund_rate_by_store(_fact(spark, root))
+    raw = RawTables(spark, root)
+    lines = history.sales_point_in_time(models.clean_sales(raw.receipts), raw.menu, raw.outlets)
+    return sales.refund_rate_by_store(lines)
 
 
 def price_change_impact(spark: SparkSession, root: str) -> DataFrame:
     """Units sold in the 14 days before and after each product price change."""
     raw = RawTables(spark, root)
-    fact = models.fact_sales(raw.receipts, raw.menu)
-    return sales.price_change_impact(fact, history.price_history(raw.menu), 14)
+    return sales.price_change_impact(models.clean_sales(raw.receipts), history.price_history(raw.menu), 14)
+
+
+def sales_point_in_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct sale line once, with the price and location in force at the time of sale."""
+    raw = RawTables(spark, root)
+    lines = models.clean_sales(quality.dedupe_receipts(raw.receipts))
+    return history.sales_point_in_time(lines, raw.menu, raw.outlets)
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts whose payments differ from the value of their lines, or that lack one of the two."""
+    payments = spark.read.parquet(f"{root.rstrip('/')}/payments.parquet")
+    return sales.payment_reconciliation(sales_point_in_time(spark, root), payments)
+
+
+def repeat_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers of a store with more than one review, and the spread of their scores."""
+    return ratings.repeat_reviewers(models.dim_rating(RawTables(spark, root).reviews))
 
 
 def join_sales_store(spark: SparkSession, root: str) -> DataFrame:

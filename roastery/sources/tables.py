@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -37,17 +38,25 @@ def new_observation() -> Observation:
     return Observation(f"rows_{uuid.uuid4().hex}")
 
 
-def observed_metrics(obs: Observation) -> dict:
-    """Metrics of an observation; a plan with no partitions reports none."""
+def observed_metrics(obs: Observation) -> dict | None:
+    """Metrics of an observation, or None if none arrived.
+
+    That is so for a plan without partitions, which runs no task, but may also
+    happen to a write that stored rows.
+    """
     try:
         return dict(obs.get)
-    except Exception:  # an empty plan runs no task, so no metrics row is sent
-        return {}
+    except Exception:
+        return None
+
+
+class LostMetricsError(RuntimeError):
+    """The write's row counts are lost, so it is not known which days are empty."""
 
 
 def observed_rows(obs: Observation) -> int:
     """Rows counted by an observation (``rows`` metric), 0 when none ran."""
-    return int(observed_metrics(obs).get("rows", 0) or 0)
+    return int((observed_metrics(obs) or {}).get("rows", 0) or 0)
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:
@@ -80,8 +89,7 @@ def write_partitioned(
         # One conditional count per covered day, gathered by the write itself.
         metrics += [F.count_if(F.col(EVENT_DATE) == F.lit(d)).alias(f"day_{i}")
                     for i, d in enumerate(days)]
-    out = out.observe(obs, *metrics)
-    writer = _rebalanced(out).write.partitionBy(EVENT_DATE)
+    writer = _rebalanced(out.observe(obs, *metrics)).write.partitionBy(EVENT_DATE)
     if mode == "replace":
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     elif mode == "append":
@@ -89,6 +97,10 @@ def write_partitioned(
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     seen = observed_metrics(obs)
+    if seen is None:
+        if mode == "replace_days" and not out.isEmpty():
+            raise LostMetricsError(f"{path}: the days are written, but emptied ones may keep old rows; run it again")
+        seen = {}
     rows = int(seen.get("rows", 0) or 0)
     if mode == "replace_days":
         empty = df.sparkSession.createDataFrame([], df.schema)
@@ -99,6 +111,23 @@ def write_partitioned(
     return rows
 
 
+def replace_present_days(df: DataFrame, path: str, time_col: str) -> None:
+    """Replace the day partitions that ``df`` has rows for, that of rows without a time included."""
+    out = df.withColumn(EVENT_DATE, F.to_date(F.col(time_col)))
+    (_rebalanced(out).write.partitionBy(EVENT_DATE).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_partitioned(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read a day-partitioned table with its declared schema (works when empty)."""
     return spark.read.schema(partitioned_schema(spec)).option("basePath", path).parquet(path)

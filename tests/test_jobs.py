@@ -159,7 +159,8 @@ def test_daily_refresh_extends_a_full_refresh(spark, root, scratch_dir):
 
     wh = Warehouse(scratch_dir)
     refresh(spark, {n: before(n) for n in raw}, wh)  # the warehouse as of the 4th
-    refresh(spark, raw, wh, full_load=False, as_of="2024-03-06")  # then the 5th
+    for _ in range(2):  # then the 5th; repeating it changes nothing
+        refresh(spark, raw, wh, full_load=False, as_of="2024-03-06")
     stored = read_partitioned(spark, wh.star("fact_sales"), STAR_TABLES["fact_sales"])
     # Earlier days keep the prices known then; the new day is priced by the menu so far.
     menu_then = before("menu")

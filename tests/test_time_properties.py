@@ -13,8 +13,9 @@ def plain_python_parse(text):
     """Plain-Python reading of the documented spellings; None when not one of them."""
     if text is None:
         return None
-    m = re.fullmatch(r"(\d{1,2})-(\d{1,2})-(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?", text)
-    m = m or re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?", text)
+    m = re.fullmatch(r"(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})", text)
+    m = m or re.fullmatch(r"(\d{1,2})-(\d{1,2})-(\d{4})()()()", text)
+    m = m or re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})()", text)
     try:
         if m:
             d, mo, y, h, mi, s = (int(g) if g else 0 for g in m.groups())
