@@ -3,9 +3,9 @@
 Marts group by labels, not ids, so two stores that share a location label
 merge and a store with two dimension rows counts under each. Measures are
 rounded to two places, halves away from zero, after aggregating.
-Aggregations run as partial (map-side) plus final hash aggregates, so a
-store holding a large share of all sales never concentrates raw rows in one
-task.
+Sales and reviews are first added up per store id, and month where one is
+asked for; only these totals meet the store rows, so no raw row is shuffled
+for a join, however many stores there are.
 """
 
 from __future__ import annotations
@@ -56,6 +56,10 @@ def sales_with_product(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return fact.join(names, "product_id")
 
 
+def _revenue(fact: DataFrame, *keys: str | F.Column) -> DataFrame:
+    return fact.groupBy("store_id", *keys).agg(F.sum("revenue").alias("revenue"))
+
+
 def ratings_with_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Ratings with the location label and creation month of every row of their store."""
     ratings = dim_rating.select(
@@ -66,7 +70,7 @@ def ratings_with_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame
 
 def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Total revenue per store location label, highest first (table total_revenue)."""
-    joined = sales_with_store(fact.select("store_id", "revenue"), dim_store)
+    joined = sales_with_store(_revenue(fact), dim_store)
     out = joined.groupBy("store").agg(
         F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue")
     )
@@ -84,9 +88,9 @@ def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFra
 
 def rating_by_store(dim_rating: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Mean rating per store location label, highest first (table rating_perstore)."""
-    joined = ratings_with_store(dim_rating, dim_store)
-    out = joined.groupBy("store").agg(
-        F.round(F.avg("rating"), 2).cast("double").alias("average_rating")
+    scores = dim_rating.groupBy("store_id").agg(F.sum("rating").alias("total"), F.count("rating").alias("n"))
+    out = scores.join(_stores(dim_store), "store_id").groupBy("store").agg(
+        F.round(F.sum("total") / F.sum("n"), 2).cast("double").alias("average_rating")
     )
     return out.orderBy(*by_measure("average_rating"))
 
@@ -101,10 +105,7 @@ def price_by_category(dim_product: DataFrame) -> DataFrame:
 
 def revenue_by_store_month(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Revenue per store location and UTC month of sale (table revenue_perbulan)."""
-    sales = fact.select(
-        "store_id", "revenue", year_month("transaction_date").alias("year_month")
-    )
-    joined = sales_with_store(sales, dim_store)
+    joined = sales_with_store(_revenue(fact, year_month("transaction_date").alias("year_month")), dim_store)
     out = joined.groupBy("store", "year_month").agg(
         F.round(F.sum("revenue"), 2).cast("double").alias("total_revenue")
     )
@@ -121,10 +122,12 @@ def rating_by_store_month(
     """
     if month_of not in ("store", "rating"):
         raise ValueError("month_of must be 'store' or 'rating'")
-    joined = ratings_with_store(dim_rating, dim_store)
-    month = "store_month" if month_of == "store" else "rating_month"
-    out = joined.groupBy("store", F.col(month).alias("year_month")).agg(
-        F.round(F.avg("rating"), 2).cast("double").alias("avg_rating")
+    by_review = [year_month("created_at").alias("rating_month")] if month_of == "rating" else []
+    scores = dim_rating.groupBy("store_id", *by_review).agg(
+        F.sum("rating").alias("total"), F.count("rating").alias("n"))
+    joined = scores.join(_stores(dim_store, with_month=True), "store_id")
+    out = joined.groupBy("store", F.col(f"{month_of}_month").alias("year_month")).agg(
+        F.round(F.sum("total") / F.sum("n"), 2).cast("double").alias("avg_rating")
     )
     return out.select("store", "year_month", "avg_rating").orderBy(*by_month())
 

@@ -222,3 +222,24 @@ def landing_volume(receipts: DataFrame, reviews: DataFrame) -> DataFrame:
     return volume("receipts", receipts, "transaction_date").unionByName(
         volume("reviews", reviews, "created_at")
     )
+
+
+def store_drop_gaps(store_hours: DataFrame, receipts: DataFrame, first: str, last: str) -> DataFrame:
+    """Per store and day, the opening hours whose sales never landed in the next hour's file drop.
+
+    Any landed line counts, whatever its sale time. Lines are reduced to
+    distinct store-hours before they meet the opening hours.
+    """
+    hours = F.filter(F.sequence(F.lit(0), F.lit(23)),
+                     lambda h: (h >= F.col("opens_hour")) & (h < F.col("closes_hour")))
+    days = F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+    due = (store_hours.select("store_id", "closed_from", hours.alias("hours"), days.alias("day"))
+           .where(F.col("closed_from").isNull() | (F.col("day") < F.col("closed_from"))))
+    sold = F.col("landed_at") - F.expr("interval 1 hour")
+    landed = (receipts.where(F.col("store_id").isNotNull())
+              .select("store_id", F.to_date(sold).alias("day"), F.hour(sold).alias("hour")).distinct()
+              .groupBy("store_id", "day").agg(F.collect_list("hour").alias("landed")))
+    missing = F.array_except("hours", F.coalesce("landed", F.array().cast("array<int>")))
+    return (due.join(landed, ["store_id", "day"], "left")
+            .select("store_id", "day", F.size("hours").alias("open_hours"), missing.alias("missing_hours"))
+            .where(F.size("missing_hours") > 0))

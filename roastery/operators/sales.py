@@ -169,8 +169,9 @@ def top_products_by_store(
     """The ``k`` best-selling product names per store location label."""
     stores = dim_store.select("store_id", F.col("store_location").alias("store"))
     names = dim_product.select("product_id", F.col("product_detail").alias("product"))
-    joined = fact.select("store_id", "product_id", "transaction_qty").join(stores, "store_id")
-    joined = joined.join(names, "product_id")
+    # Added up first, so that only totals are joined.
+    sold = fact.groupBy("store_id", "product_id").agg(F.sum("transaction_qty").alias("transaction_qty"))
+    joined = sold.join(stores, "store_id").join(names, "product_id")
     units = joined.groupBy("store", "product").agg(
         F.sum("transaction_qty").cast("long").alias("units")
     )

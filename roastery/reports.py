@@ -397,3 +397,9 @@ def join_rating_store(spark: SparkSession, root: str) -> DataFrame:
     """Ratings with the location label and creation month of their store."""
     s = star(RawTables(spark, root))
     return marts.ratings_with_store(s["dim_rating"], s["dim_store"])
+
+
+def store_drop_gaps(spark: SparkSession, root: str, first: str = "2024-01-01", last: str = "2024-06-30") -> DataFrame:
+    """Opening hours of each store and day for which no file drop brought a sales line."""
+    hours = spark.read.parquet(f"{root.rstrip('/')}/store_hours.parquet")
+    return quality.store_drop_gaps(hours, RawTables(spark, root).receipts, first, last)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roastery.__main__ import main
 from roastery.functions.times import parse_time
-from roastery.operators import history, models, ratings, sales
+from roastery.operators import history, marts, models, quality, ratings, sales
 from roastery.plans import runs, star, validate
 from roastery.plans.layout import Warehouse
 from roastery.sources import tables
@@ -112,3 +112,29 @@ def test_repeat_reviewers_count_resent_reviews_once(spark):
             (2, "Bo", 3.0, None), (None, "Cy", 1.0, t), (None, "Cy", 2.0, t)]
     table = spark.createDataFrame(rows, "store_id long, first_name string, rating double, created_at timestamp")
     assert [tuple(r) for r in ratings.repeat_reviewers(table).collect()] == [(1, "Ana", 2, 2.5, 4.0, 1.5)]
+
+
+def test_drop_gaps_list_opening_hours_without_a_landing(spark):
+    hours = spark.createDataFrame([(1, 7, 10, None), (2, 8, 9, dt.date(2024, 1, 2)), (3, 22, 24, None)],
+                                  "store_id long, opens_hour long, closes_hour long, closed_from date")
+    landed = [(1, dt.datetime(2024, 1, 1, 8, 5)), (1, dt.datetime(2024, 1, 1, 10)), (1, dt.datetime(2024, 1, 1, 10, 59)),
+              (3, dt.datetime(2024, 1, 2, 0, 30)), (None, dt.datetime(2024, 1, 1, 9))]
+    receipts = spark.createDataFrame(landed, "store_id long, landed_at timestamp")
+    found = quality.store_drop_gaps(hours, receipts, "2024-01-01", "2024-01-02").collect()
+    assert sorted((r.store_id, r.day.day, r.open_hours, r.missing_hours) for r in found) == [
+        (1, 1, 3, [8]), (1, 2, 3, [7, 8, 9]), (2, 1, 1, [8]), (3, 1, 2, [22]), (3, 2, 2, [22, 23])]
+
+
+def test_marts_add_up_before_they_join_stores(spark):
+    raw = runs.raw_sources(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact, stores = models.fact_sales(raw["receipts"], raw["menu"]), models.dim_store(raw["outlets"])
+        for mart in (marts.revenue_by_store(fact, stores), marts.revenue_by_store_month(fact, stores),
+                     marts.rating_by_store(models.dim_rating(raw["reviews"]), stores)):
+            plan = mart._jdf.queryExecution().optimizedPlan().toString()
+            join = next(i for i, line in enumerate(plan.splitlines()) if "Join Inner" in line and "store_id" in line)
+            assert "Aggregate [store_id" in plan.splitlines()[join + 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
