@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roastery.functions.scope import Scope
-from roastery.operators import baskets, history, marts, models, quality, ratings, sales, sketches
+from roastery.functions.times import as_date
+from roastery.operators import baskets, forecast, history, marts, models, quality, ratings, sales, sketches
 from roastery.schemas import EVENT_DATE, STAR_TABLES
 from roastery.session import run_folder
 from roastery.sources.raw import RawTables
@@ -370,6 +371,11 @@ def sales_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     return history.sales_point_in_time(lines, raw.menu, raw.outlets)
 
 
+def store_demand_forecast(spark: SparkSession, root: str, last_day: str = "2024-06-16") -> DataFrame:
+    """Units each store is expected to sell on each of the 14 days after ``last_day``."""
+    return forecast.store_demand(sales_point_in_time(spark, root), as_date(last_day))
+
+
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Receipts whose payments differ from the value of their lines, or that lack one of the two."""
     payments = spark.read.parquet(f"{root.rstrip('/')}/payments.parquet")
