@@ -6,6 +6,11 @@ the scores for the generalised paths (tags and classes, digits left out) of
 its best containers, and Spark adds up the votes per host. The winning path
 then says where the text of every page of that host is; a page without such
 a container falls back on its own best one.
+
+A path finds the heart of a text, not its limits: headings, leads and further
+sections often stand beside it. So the text is that of the whole article or
+main element around it, and what else is not a link in the outermost one, or
+on the page if there is none.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Elements that by definition hold a whole text.
+WHOLE = ("article", "main")
 TOP_VOTES = 3
 BROADCAST_HOSTS = 200_000
 
@@ -55,10 +62,11 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", None)
         self.nodes = [self.root]
-        self.blocks: list[tuple[Node, str]] = []
+        self.blocks: list[tuple[Node, str, bool]] = []  # container, text, whether most of it is linked
         self.open: list[tuple[str, Node, bool]] = []  # tag, container inside it, whether text is left out
         self.parts: list[str] = []
-        self.links = 0
+        self.links = self.linked = 0
+        self.title = False  # inside h1, which often links to its own page
 
     @property
     def node(self) -> Node:
@@ -67,11 +75,12 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
-            self.parts = []
+            linked, self.parts, self.linked = 2 * self.linked > len(text), [], 0
             if text:
-                self.blocks.append((self.node, text))
+                self.blocks.append((self.node, text, linked and not self.title))
                 self.node.text += len(text)
                 self.node.paragraphs += len(text) > 80
+        self.title = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -83,6 +92,7 @@ class PageReader(HTMLParser):
         if tag in INLINE and not skip:
             return
         self.end_block()
+        self.title = tag == "h1"
         if tag in VOID or not (skip or tag in CONTAINERS):
             return
         out = bool(self.open and self.open[-1][2])
@@ -114,6 +124,7 @@ class PageReader(HTMLParser):
             self.parts.append(data)
             if self.links:
                 self.node.linked += len(data)
+                self.linked += len(data)
 
 
 def read_page(html: str) -> PageReader:
@@ -132,7 +143,7 @@ def scores(page: PageReader) -> dict[str, float]:
     """
     total: dict[int, float] = {}
     for node in reversed(page.nodes):
-        own = max(0.0, node.text - 2.0 * node.linked) * (2.0 if node.tag in ("article", "main") else 1.0)
+        own = max(0.0, node.text - 2.0 * node.linked) * (2.0 if node.tag in WHOLE else 1.0)
         mine = total[id(node)] = total.get(id(node), 0.0) + own
         if node.parent is not None:
             total[id(node.parent)] = total.get(id(node.parent), 0.0) + mine / 2
@@ -150,13 +161,35 @@ def votes(html: str | None) -> list[tuple[str, float]]:
 
 
 def text_at(html: str | None, path: str | None) -> str:
-    """The text of all containers at ``path`` with what they hold, or of the page's best ones."""
+    """The text around all containers at ``path``, or around the page's best ones.
+
+    Everything in the nearest article or main element belongs to it, or in the
+    container itself if there is none. Of the outermost such element and those
+    beside it, or else of the page, all blocks but links are added.
+    """
     page = read_page(html or "")
     if path is None or not any(n.path == path and n.text or n.path.startswith(path + "/") for n in page.nodes):
         own = scores(page)
         path = max(own, key=lambda p: (own[p], p))
-    inside = path + "/"
-    return " ".join(t for n, t in page.blocks if n.path == path or n.path.startswith(inside))
+    full, wide, beside = set(), set(), set()
+    for node in page.nodes:
+        if node.path == path:
+            around, up = [], node
+            while up is not None:
+                if up.tag in WHOLE:
+                    around.append(up)
+                up = up.parent
+            full.add(around[0] if around else node)
+            if around:
+                beside.add(around[-1].parent)
+            else:
+                wide.add(page.root)
+    for node in page.nodes:  # parents come first
+        if node.parent in full:
+            full.add(node)
+        if node.parent in wide or node.tag in WHOLE and node.parent in beside:
+            wide.add(node)
+    return " ".join(t for n, t, linked in page.blocks if n in full or n in wide and not linked)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -159,6 +159,25 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_main_text_is_the_whole_article_and_not_only_its_longest_part():
+    lead, part = "lead " * 60, "part " * 400
+
+    def text(html):
+        [(path, _), *_] = main_text.votes(html)
+        return main_text.text_at(html, path).split()
+
+    sections = f"<section><p>{part}</p></section>" * 2
+    assert text(f"<body><article><h1>Title</h1><p>{lead}</p>{sections}</article><p>x</p>") == (
+        ["Title"] + ["lead"] * 60 + ["part"] * 800)
+    menu = "<div class=top><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></div>"
+    assert text(f"<body>{menu}<div><h1><a href=/>Title</a></h1><div class=entry-content>{part}</div></div>") == (
+        ["Title"] + ["part"] * 400)
+    assert text(f"<body>{menu}<div class=intro>{lead}</div><div class=body>{part}</div><div class=more>end</div>") == (
+        ["lead"] * 60 + ["part"] * 400 + ["end"])
+    assert text(f"<main><h1>Title</h1><article class=a>{part}</article><article class=b>{lead}</article></main>") == (
+        ["Title"] + ["part"] * 400 + ["lead"] * 60)
+
+
 def test_empty_tables(documents, spark):
     docs = documents([])
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
