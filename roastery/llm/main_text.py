@@ -39,6 +39,20 @@ BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Words of a class that tell how a page is laid out, such as has-sidebar, not what an element is.
+LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+# Elements that hold a whole page or text, whatever their class says.
+PAGE = frozenset("html body main article".split())
+# Start tags and the open elements that end there, as their end tags may be left out.
+ENDED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+         "tr": ("tr", "td", "th"), "tbody": ("thead", "tbody", "tr", "td", "th"),
+         "tfoot": ("thead", "tbody", "tr", "td", "th")}
+# Elements past which nothing is ended, besides containers.
+BOUNDS = frozenset("ul ol dl menu table button object template".split())
+P_ENDS = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer "
+                   "form h1 h2 h3 h4 h5 h6 header hgroup hr li dt dd main menu nav ol p pre section summary table "
+                   "td th tr ul".split())
+HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements that by definition hold a whole text.
 WHOLE = ("article", "main")
 TOP_VOTES = 3
@@ -82,20 +96,37 @@ class PageReader(HTMLParser):
                 self.node.paragraphs += len(text) > 80
         self.title = False
 
+    def end_open(self, tag: str) -> None:
+        """Close the elements that end where ``tag`` starts, as their end tags may be left out."""
+        if self.open and self.open[-1][0] == "head" and tag not in HEAD:
+            self.open.pop()
+        ended = (*ENDED.get(tag, ()), *(("p",) if tag in P_ENDS else ()))
+        cut = len(self.open)
+        for i in range(len(self.open) - 1, -1, -1) if ended else ():
+            name = self.open[i][0]
+            if name in ended:
+                cut = i
+            elif name in BOUNDS or name in CONTAINERS:
+                break
+        del self.open[cut:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
         if tag in INLINE and not attrs:
             return
-        label = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        skip = tag in SKIPPED or bool(label and BOILERPLATE.search(label)) or any(k == "hidden" for k, _ in attrs)
+        label = "" if tag in PAGE else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        skip = (tag in SKIPPED or bool(label and BOILERPLATE.search(LAYOUT.sub("", label)))
+                or any(k == "hidden" for k, _ in attrs))
         if tag in INLINE and not skip:
             return
         self.end_block()
         self.title = tag == "h1"
-        if tag in VOID or not (skip or tag in CONTAINERS):
+        self.end_open(tag)
+        if tag in VOID:
             return
-        out = bool(self.open and self.open[-1][2])
+        # A wrapper around the page's main element is no boilerplate, whatever it is called.
+        out = bool(self.open and self.open[-1][2]) and tag not in ("body", "main")
         node = self.node
         if tag in CONTAINERS and not (skip or out):
             name = re.sub(r"\d+", "", next((v for k, v in attrs if k == "class" and v), ""))

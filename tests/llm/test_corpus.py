@@ -178,6 +178,19 @@ def test_main_text_is_the_whole_article_and_not_only_its_longest_part():
         ["Title"] + ["part"] * 400 + ["lead"] * 60)
 
 
+def test_main_text_survives_layout_classes_and_omitted_end_tags():
+    def text(html):
+        return main_text.text_at(html, None)
+
+    assert text("<html class='has-cookie-notice'><body class='home no-sidebar'><p>Hello") == "Hello"
+    assert text("<div class='wrap with-sidebar'><p>Hello</p><div class='left sidebar'>x</div></div>") == "Hello"
+    assert text("<div class='content-sidebar-wrap'><main class='share'>Hello</main><p>x</div>") == "Hello"
+    assert text("<div><p class='notice'>x<p>One<p>Two<p class='notice'>x<h2>Three</h2>Four</div>") == "One Two Three Four"
+    assert text("<div><ul><li class='ad'>x<ul><li>x<li>x</ul>x<li>One<li class='ad'>x</ul>Two</div>") == "One Two"
+    assert text("<table><tr><td class='menu'>x<td>One<tr class='ad'><td>x<tr><td>Two</table>") == "One Two"
+    assert text("<head><title>x</title><body><p>One <span class='ad'>x<p>Two") == "One Two"
+
+
 def test_empty_tables(documents, spark):
     docs = documents([])
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
