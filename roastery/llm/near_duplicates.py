@@ -11,8 +11,9 @@ comparing, and full sets confirm the links.
 A bucket is searched outwards from one member: whoever is linked leaves the
 search, so a large group of near copies takes few comparisons. Buckets too
 large for one task are split; some members go to every part and tie the parts
-together, and in a second pass the members that are still apart from
-their bucket's main component meet all of it.
+together. In a second pass the members that are still apart from their
+bucket's main component are cut into blocks, and each block meets each part of
+that component and each other block once, so no task holds more than two.
 """
 
 from __future__ import annotations
@@ -140,9 +141,10 @@ def estimates(one: np.ndarray, others: np.ndarray, n: int, sizes: np.ndarray) ->
 def links(sets: list[np.ndarray], done: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that join the members of a bucket into their components.
 
-    Members marked ``done`` are joined already and only compared with the
-    others. Each found member is then compared with those not found yet, so
-    pairs inside a component are mostly skipped and no component is missed.
+    Each found member is compared with those not found yet, so pairs inside a
+    component are mostly skipped and no component is missed. Members marked
+    ``done`` are one component already; if there are any, only links to it are
+    searched, as the others meet each other elsewhere.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
     registers = sketches(sets)
@@ -151,6 +153,8 @@ def links(sets: list[np.ndarray], done: np.ndarray) -> Iterator[tuple[int, int]]
     queue = np.flatnonzero(done).tolist()
     while len(left):
         if not queue:
+            if done.any():
+                return
             queue, left = [int(left[0])], left[1:]
         x = queue.pop()
         fits = (100 * np.minimum(sizes[left], sizes[x]) >= THRESHOLD * np.maximum(sizes[left], sizes[x]))
@@ -198,6 +202,30 @@ def buckets(classes: DataFrame) -> DataFrame:
     return rows.join(known.select("bucket", "size"), "bucket")
 
 
+def second_meetings(members: DataFrame, part: int) -> DataFrame:
+    """Groups (bucket, part, node, done) in which all members of split buckets that are still apart meet.
+
+    ``members`` has bucket, size, node and component. Those of a bucket's
+    largest component are ``done``. Buckets in one component need no meeting.
+    """
+    main = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+            .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main")))
+    done, own = F.col("done"), F.col("own")
+    parts = F.sequence(F.lit(0), F.col("parts") - 1)
+    blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    others = F.filter(blocks, lambda b: (b != own) | (F.col("blocks") == 1))
+    groups = (F.when(done, F.transform(blocks, lambda b: F.concat_ws("+", b, own)))
+              .otherwise(F.concat(F.transform(parts, lambda p: F.concat_ws("+", own, p)),
+                                  F.transform(others, lambda b: F.concat_ws("-", F.least(b, own), F.greatest(b, own))))))
+    return (members.join(main, "bucket").where("main.n < size")
+            .withColumn("done", F.col("component") == F.col("main.component"))
+            .withColumn("parts", F.ceil(F.col("main.n") / part).cast("int"))
+            .withColumn("blocks", F.ceil((F.col("size") - F.col("main.n")) / part).cast("int"))
+            .withColumn("own", F.pmod(F.xxhash64("node", F.lit(1)), F.when(done, F.col("parts"))
+                                      .otherwise(F.col("blocks"))).cast("int"))
+            .select("bucket", F.explode(groups).alias("part"), "node", "done"))
+
+
 def near_duplicate_classes(classes: DataFrame, docs: DataFrame, part: int = PART) -> DataFrame:
     """(node, component) of every class linked with another one.
 
@@ -224,17 +252,8 @@ def near_duplicate_classes(classes: DataFrame, docs: DataFrame, part: int = PART
     large = members.where(F.col("size") > part)
     if large.isEmpty():
         return found
-    # Members of split buckets outside the bucket's main component meet all of its parts.
     named = large.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    named = stored(named, "near-large")
-    main = (named.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-            .groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"))
-            .select("bucket", F.col("main.component").alias("main")))
-    again = (named.join(main, "bucket").withColumn("done", F.col("component") == F.col("main"))
-             .withColumn("part", F.explode(F.when(F.col("done"), F.array(own))
-                                           .otherwise(F.sequence(F.lit(0), parts - 1)))))
-    apart = again.where("not done").select("bucket").distinct()
-    second = linked_in_buckets(again.join(apart, "bucket", "left_semi").select("bucket", "part", "node", "done"), sets)
+    second = linked_in_buckets(second_meetings(stored(named, "near-large"), part), sets)
     return connected_components(first.unionByName(second))
 
 

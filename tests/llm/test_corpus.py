@@ -60,6 +60,21 @@ def test_near_duplicates_match_all_pairs(documents, odd_documents):
     assert left.count() == n_groups + sum(not s for s in sets)
 
 
+def test_members_of_a_hot_bucket_meet_in_small_groups(spark):
+    linked = {i: 0 if i < 500 else 500 if i < 800 else i for i in range(2000)}
+    members = spark.createDataFrame([(1, 2000, i, c) for i, c in linked.items()],
+                                    "bucket long, size long, node long, component long")
+    groups, met = {}, np.zeros((2000, 2000), bool)
+    for m in near_duplicates.second_meetings(members, 200).collect():
+        groups.setdefault(m.part, []).append((m.node, m.done))
+    for group in groups.values():
+        nodes, done = map(np.array, zip(*group, strict=True))
+        assert len(nodes) < 3 * 200
+        met[np.ix_(nodes, nodes)] |= ~done[:, None] & ~done if not done.any() else done[:, None] != done
+    apart = np.arange(2000) >= 500
+    assert met[apart].all() and met[:, apart].all()
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal(16)
