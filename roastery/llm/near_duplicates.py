@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash, confirmed on full shingle sets.
 
-Each text becomes its set of distinct two-word shingles. Texts with equal
+Each text becomes its set of distinct shingles, by default of two words. Texts with equal
 sets form one class, so copies are dealt with once. A class is sketched
 by registers: the minimum of each of many hash functions over the set, kept
 as its count of leading zeros and a few mantissa bits. Bands of registers put
@@ -31,6 +31,7 @@ from roastery.llm.components import connected_components, runs
 BANDS, ROWS = 30, 5  # a pair at similarity 0.8 shares no band once in 150,000 times
 REGISTERS = BANDS * ROWS
 MANTISSA = 10
+WIDTH = 2  # words in a shingle
 THRESHOLD = 80  # per cent
 MARGIN = 5.0  # standard deviations that an estimate may lie below the threshold
 PART = 2048
@@ -64,13 +65,17 @@ class WordHashes(dict):
 HASHES = WordHashes()
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted hashes of the distinct two-word shingles; a lone word is one shingle."""
+def shingle_set(text: str | None, width: int = WIDTH) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``width`` words; a shorter text is one shingle."""
     own = (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
     hashes = np.fromiter(map(HASHES.__getitem__, own), np.uint64, len(own))
-    if len(hashes) > 1:
-        return np.unique(mixed(hashes[:-1] * M2 + mixed(hashes[1:])))
-    return mixed(hashes)
+    last = min(width, len(hashes)) - 1
+    if last < 0:
+        return hashes
+    found = mixed(hashes[last:])
+    for i in range(last - 1, -1, -1):
+        found = mixed(hashes[i:i + len(found)] * M2 + found)
+    return np.unique(found)
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -96,11 +101,11 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return keys
 
 
-def described(text: Column) -> Column:
+def described(text: Column, width: int) -> Column:
     """n_shingles, a 64-bit digest of the set, and its band keys (none for an empty set)."""
 
     def work(texts: list) -> pa.Array:
-        sets = [shingle_set(t) for t in texts]
+        sets = [shingle_set(t, width) for t in texts]
         n = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(n)
         digest = np.zeros(len(sets), np.int64)
@@ -118,11 +123,11 @@ def described(text: Column) -> Column:
     return text_udf(work, "n_shingles long, node long, bands array<long>")(text)
 
 
-def full_set(text: Column) -> Column:
+def full_set(text: Column, width: int) -> Column:
     """The shingle set as bytes."""
 
     def work(texts: list) -> pa.Array:
-        return pa.array([shingle_set(t).tobytes() for t in texts], pa.binary())
+        return pa.array([shingle_set(t, width).tobytes() for t in texts], pa.binary())
 
     return text_udf(work, "binary")(text)
 
@@ -226,7 +231,7 @@ def second_meetings(members: DataFrame, part: int) -> DataFrame:
             .select("bucket", F.explode(groups).alias("part"), "node", "done"))
 
 
-def near_duplicate_classes(classes: DataFrame, docs: DataFrame, part: int = PART) -> DataFrame:
+def near_duplicate_classes(classes: DataFrame, docs: DataFrame, part: int = PART, width: int = WIDTH) -> DataFrame:
     """(node, component) of every class linked with another one.
 
     ``classes`` has node, bands, and the doc_id and text_key of one of its documents.
@@ -239,7 +244,7 @@ def near_duplicate_classes(classes: DataFrame, docs: DataFrame, part: int = PART
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     same = keyed["doc_id"].eqNullSafe(wanted["doc_id"]) & (keyed["text_key"] == wanted["text_key"])
     texts = keyed.join(wanted, same).select("node", "text")
-    sets = stored(texts.select("node", full_set(F.col("text")).alias("shingles"))
+    sets = stored(texts.select("node", full_set(F.col("text"), width).alias("shingles"))
                   .groupBy("node").agg(F.first("shingles").alias("shingles")), "near-sets")
 
     parts = F.ceil(F.col("size") / part).cast("int")
@@ -257,23 +262,23 @@ def near_duplicate_classes(classes: DataFrame, docs: DataFrame, part: int = PART
     return connected_components(first.unionByName(second))
 
 
-def find_near_duplicates(docs: DataFrame, part: int = PART) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, part: int = PART, width: int = WIDTH) -> DataFrame:
     """Per document: doc_id, text_key, n_shingles, component, component_id and kept.
 
-    Documents are linked if their shingle sets have a similarity of 0.8 or
-    more. ``component_id`` is the smallest doc_id reachable over links;
+    Documents are linked if their sets of shingles of ``width`` words have a
+    similarity of 0.8 or more. ``component_id`` is the smallest doc_id reachable over links;
     ``kept`` marks the document that has it. Documents without words are linked
     with nothing and have no ``component``, a number for the whole group. Rows
     without an id belong to their component, and are kept only if no member
     has an id. Repeated rows get the same answer.
     """
-    told = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), described(F.col("text")).alias("d"))
+    told = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), described(F.col("text"), width).alias("d"))
                   .select("doc_id", "text_key", "d.*"), "near-documents")
     classes = stored(told.where("n_shingles > 0").groupBy("node")
                      .agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least"),
                           F.first("bands").alias("bands"))
                      .select("node", "first.doc_id", "first.text_key", "least", "bands"), "near-classes")
-    joined = near_duplicate_classes(classes, docs, part)
+    joined = near_duplicate_classes(classes, docs, part, width)
     named = (classes.select("node", "least").join(joined, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -285,13 +290,13 @@ def find_near_duplicates(docs: DataFrame, part: int = PART) -> DataFrame:
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest doc_id.
 
     Documents without words stay, as they are linked with nothing.
     """
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
-    first = (find_near_duplicates(docs).where("component is not null")
+    first = (find_near_duplicates(docs, width=width).where("component is not null")
              .groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("__first"))
              .select(F.col("__first.doc_id").alias("__id"), F.col("__first.text_key").alias("__key")))
     keyed = docs.where(has_words).withColumn("__text", F.xxhash64("text"))

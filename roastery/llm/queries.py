@@ -51,7 +51,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group of near duplicates of each document, and whether it is the one to keep."""
-    found = find_near_duplicates(table(spark, root, "documents"))
+    found = find_near_duplicates(table(spark, root, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 

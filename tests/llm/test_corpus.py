@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roastery.llm import main_text, mixing, near_duplicates, near_vectors, repetition, secrets, url_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +61,15 @@ def test_near_duplicates_match_all_pairs(documents, odd_documents):
     assert left.count() == n_groups + sum(not s for s in sets)
 
 
+def test_pipeline_keeps_documents_with_scattered_changes(spark, documents):
+    own = [f"w{i}" for i in range(200)]
+    changed = [f"x{i}" if i % 25 == 12 else w for i, w in enumerate(own)]
+    docs = documents([(i, " ".join(words), "en", "a") for i, words in enumerate([own, changed, [*own, "end"]])])
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()} == {0, 1}
+    sizes = [len(near_duplicates.shingle_set(t, 5)) for t in (None, "a", "a b c", "a b c d e", "a b c d e f")]
+    assert sizes == [0, 1, 1, 1, 2]
+
+
 def test_members_of_a_hot_bucket_meet_in_small_groups(spark):
     linked = {i: 0 if i < 500 else 500 if i < 800 else i for i in range(2000)}
     members = spark.createDataFrame([(1, 2000, i, c) for i, c in linked.items()],
