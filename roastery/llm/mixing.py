@@ -5,7 +5,8 @@ belong to. A flow network then routes words from patterns to sources: each
 source takes its target, and a pattern's words cost nothing the first time,
 and one unit more each further time, so that repeats are spread and kept
 low. Last, each pattern's words are taken from its documents in a seeded
-order: whole passes over all of them, then the first ones up to the amount.
+order: whole passes over all of them, then the first ones, whole, up to the
+amount.
 Only totals of patterns reach the driver, and their number is checked.
 """
 
@@ -25,6 +26,7 @@ SHARE = 1.5
 MAX_PASSES = 2
 MAX_PATTERNS = 20_000
 SLOTS = 1024
+CUT = 0.001  # of a pattern's amount, by which whole documents may miss it
 
 
 def word_count(text: Column) -> Column:
@@ -101,22 +103,23 @@ def route(sizes: list[int], members: list[list[int]], quotas: list[int], passes:
 
 
 def measured(docs: DataFrame, sources: Column, seed: int) -> DataFrame:
-    """``docs`` with ``__pattern`` (its sources as JSON), ``__size`` in words and ``__slot``, a seeded place."""
+    """``docs`` with ``__pattern`` (its sources as JSON), ``__size`` in words, and a seeded ``__place`` in a ``__slot``."""
     pattern = F.to_json(F.array_sort(F.array_distinct(sources)))
+    place = F.xxhash64(F.lit(seed), "doc_id", "text")
     return docs.select("*", pattern.alias("__pattern"), word_count(F.col("text")).alias("__size"),
-                       F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(SLOTS)).alias("__slot"))
+                       place.alias("__place"), F.pmod(place, F.lit(SLOTS)).alias("__slot"))
 
 
 PLAN = T.StructType([
     T.StructField("__pattern", T.StringType()), T.StructField("passes", T.LongType()),
-    T.StructField("rest", T.LongType()), T.StructField("source_sizes", T.ArrayType(T.LongType())),
-    T.StructField("targets", T.ArrayType(T.DoubleType())),
+    T.StructField("rest", T.LongType()), T.StructField("amount", T.LongType()),
+    T.StructField("source_sizes", T.ArrayType(T.LongType())), T.StructField("targets", T.ArrayType(T.DoubleType())),
 ])
 
 
 def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
              passes: int = MAX_PASSES) -> DataFrame:
-    """One row per membership pattern: how often and up to which slot its documents are taken.
+    """One row per membership pattern: how often and up to which place its documents are taken.
 
     ``docs`` comes from ``measured``. Sources in code-point order, the missing
     one last, weigh ``weights``, repeating; together they get ``share`` times
@@ -140,30 +143,45 @@ def plan_mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     targets = share_out(share * all_words, [weights[i % len(weights)] for i in range(len(names))],
                         [float(passes * s) for s in sizes])
     taken = route([w for _, w in totals], members, [round(t) for t in targets], passes)
-    rows = [(p, t // w if w else 0, t % w if w else 0, [sizes[i] for i in own], [targets[i] for i in own])
+    rows = [(p, t // w if w else 0, t % w if w else 0, t, [sizes[i] for i in own], [targets[i] for i in own])
             for (p, w), t, own in zip(totals, taken, members, strict=True)]
-    # Where in its slots a pattern's last, partial pass ends. A pattern has at most SLOTS rows here.
-    before = F.coalesce(F.expr("sum(words) over (partition by __pattern order by __slot "
-                               "rows between unbounded preceding and 1 preceding)"), F.lit(0))
-    edges = (slots.select("*", before.alias("before")).join(spark.createDataFrame(rows, PLAN), "__pattern")
-             .groupBy("__pattern", "passes", "source_sizes", "targets")
-             .agg(F.max(F.when(F.col("before") <= F.col("rest"),
-                               F.struct("__slot", F.try_divide(F.col("rest") - F.col("before"), "words").alias("part"))))
-                  .alias("edge")))
-    return stored(edges, "mix-plan")
+    # Where a pattern's last, partial pass ends: first the slot (a pattern has at most SLOTS rows here), then
+    # the document in it.
+    plan = slots.join(F.broadcast(spark.createDataFrame(rows, PLAN)), "__pattern")
+    edges = stored(last_start(plan, "__slot", F.lit(0)), "mix-edges")
+    inside = (docs.join(F.broadcast(edges.withColumnRenamed("__slot", "__edge")), "__pattern")
+              .where(F.col("__slot") == F.col("__edge"))
+              .groupBy("__pattern", "__slot", "__place", "passes", "rest", "amount", "source_sizes", "targets", "before")
+              .agg(F.sum("__size").alias("words")))
+    found = last_start(inside.withColumnRenamed("before", "start"), "__place", F.col("start"), "__slot")
+    missing = F.col("rest") - F.col("before")
+    error = F.least(missing, F.col("words") - missing)
+    part = (F.when(error > CUT * F.col("amount"), F.try_divide(missing, "words"))
+            .otherwise((2 * missing > F.col("words")).cast("double")))
+    return stored(found.select("__pattern", "passes", "source_sizes", "targets",
+                               F.struct("__slot", "__place").alias("edge"), part.alias("part")), "mix-plan")
+
+
+def last_start(rows: DataFrame, place: str, start: Column, *more: str) -> DataFrame:
+    """Per pattern, the last row by ``place`` that starts within ``rest`` words, and ``before``, the words up to it."""
+    before = start + F.coalesce(F.expr(f"sum(words) over (partition by __pattern order by {place} "
+                                       "rows between unbounded preceding and 1 preceding)"), F.lit(0))
+    keys = ["__pattern", "passes", "rest", "amount", "source_sizes", "targets", *more]
+    return (rows.withColumn("before", before).where("before <= rest")
+            .groupBy(*keys).agg(F.max(F.struct(place, "before", "words")).alias("last")).select(*keys, "last.*"))
 
 
 def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """``docs`` (from ``measured``) with its plan and ``taken``: words that the mix takes of each.
 
-    Documents before the edge slot get one pass more than those after it;
-    those in it give the same part of their words, so equal rows are treated
-    alike and the total is met. The plan has at most ``MAX_PATTERNS`` rows,
-    which is why it is broadcast.
+    Documents before the edge get one pass more than those after it. The one
+    at the edge is taken whole or not at all, whichever is nearer to the
+    amount, and cut only if it would miss it by more than ``CUT``. Equal rows
+    are treated alike. The plan has at most ``MAX_PATTERNS`` rows, which is
+    why it is broadcast.
     """
-    part = (F.when(F.col("__slot") < F.col("edge.__slot"), 1.0)
-            .when(F.col("__slot") == F.col("edge.__slot"), F.least(F.coalesce("edge.part", F.lit(0.0)), F.lit(1.0)))
-            .otherwise(0.0))
+    place = F.struct("__slot", "__place")
+    part = F.when(place < F.col("edge"), 1.0).when(place == F.col("edge"), F.col("part")).otherwise(0.0)
     return (docs.join(F.broadcast(plan), "__pattern")
             .withColumn("taken", (F.col("passes") * F.col("__size") + F.round(part * F.col("__size"))).cast("long")))
 
@@ -176,7 +194,7 @@ def mix(docs: DataFrame, sources: Column, seed: int = 0) -> DataFrame:
     repeated rows get equal amounts and reruns agree.
     """
     sized = stored(measured(docs.select("doc_id", "text", sources.alias("__sources")), F.col("__sources"), seed)
-                   .select("doc_id", "__pattern", "__size", "__slot"), "mix-sizes")
+                   .select("doc_id", "__pattern", "__size", "__place", "__slot"), "mix-sizes")
     return (take(sized, plan_mix(sized))
             .select("doc_id", F.col("__size").alias("size"), "source_sizes", "targets", "taken"))
 
@@ -184,11 +202,11 @@ def mix(docs: DataFrame, sources: Column, seed: int = 0) -> DataFrame:
 def mixed_documents(docs: DataFrame, sources: Column, seed: int = 0) -> DataFrame:
     """The mix itself, with the columns of ``docs``: one row for each pass over a document.
 
-    A document taken in part is cut after that many words; ``n_chars``, if
-    there is one, follows. Documents that the mix leaves out are gone.
+    A document taken in part, at most one of each membership pattern, is cut
+    after that many words; ``n_chars``, if there is one, follows. Documents that the mix leaves out are gone.
     """
     sized = measured(docs, sources, seed)
-    mixed = take(sized, plan_mix(sized))
+    mixed = take(sized, plan_mix(stored(sized.select("__pattern", "__size", "__place", "__slot"), "mix-sizes")))
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
                                  F.lit(1), F.col("__words").cast("int")), "")
     rows = (mixed.where("taken > 0")

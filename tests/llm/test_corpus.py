@@ -152,6 +152,20 @@ def test_mix_meets_targets_and_repeats_at_most_twice(documents):
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_mix_takes_whole_documents(documents):
+    text = " ".join(f"w{i}" for i in range(10))
+    docs = documents([(i, text, "en", "b" if i % 4 else "a") for i in range(12_000)])
+    taken = mixing.mixed_documents(docs, F.array("source"))
+    assert {r.text for r in taken.select("text").distinct().collect()} == {text}
+    sums = {r.targets[0]: r.n for r in mixing.mix(docs, F.array("source")).groupBy("targets")
+            .agg(F.sum("taken").alias("n")).collect()}
+    assert len(sums) == 2 and all(abs(n - target) <= 5 for target, n in sums.items())
+    # One long document is most of its source, so it alone is cut.
+    docs = documents([(0, text * 500, "en", "a"), *((i, text, "en", "b") for i in range(1, 200))])
+    cut = [r for r in mixing.mix(docs, F.array("source")).collect() if r.taken % r.size]
+    assert len(cut) <= 2
+
+
 def test_flow_sends_shared_documents_where_they_are_needed():
     # Pattern 1 belongs to both sources; source 0 can also use pattern 0, so pattern 1 serves source 1.
     assert mixing.route([10, 10], [[0], [0, 1]], [10, 10], 2) == [10, 10]
