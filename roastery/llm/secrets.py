@@ -3,8 +3,8 @@
 Base patterns find assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. On top of them, long mixed-case strings with digits are
 candidates. The hash of each value found is counted over the distinct
-documents and owners (sources) of the corpus: a value that many owners share
-is a widely copied example; one that a single owner has looks live.
+documents and owners (sources) of the corpus: a value that several owners or
+very many documents share is a widely copied example; any other looks live.
 Candidates that look live become spans as well.
 """
 
@@ -24,6 +24,7 @@ RANDOM = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,stop:int,value:string>>"
 EXAMPLE_OWNERS = 3
+EXAMPLE_DOCUMENTS = 100
 
 
 def spans(text: Column, pattern: str, kind: int, value: str | None = None, least: int = 0) -> Column:
@@ -90,11 +91,13 @@ def value_owners(found: DataFrame) -> DataFrame:
             .groupBy("value_hash").agg(F.sum("n").alias("documents"), F.count("*").alias("owners")))
 
 
-def scan_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS,
+                 example_documents: int = EXAMPLE_DOCUMENTS) -> DataFrame:
     """Per row: doc_id, ``text_key``, base spans, all spans, and how many values look live or copied.
 
-    A value found with ``example_owners`` owners or more is a widely copied
-    example, any other looks live. All base spans stay; of the further
+    A value found with ``example_owners`` owners or more, or in
+    ``example_documents`` documents or more, is a widely copied example, any
+    other looks live. All base spans stay; of the further
     candidates only those that look live are added. A null text counts as
     empty. The answer follows from the text, so repeated rows get the same.
     """
@@ -102,7 +105,7 @@ def scan_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataF
     owners = value_owners(found)
     texts = (found.where(F.size("base") + F.size("more") > 0)
              .groupBy("text_key").agg(F.first("base").alias("base"), F.first("more").alias("more")))
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("documents") < example_documents)
     judged = (texts.select("text_key", F.explode(F.concat("base", "more")).alias("span"))
               .withColumn("value_hash", F.sha2("span.value", 256)).join(owners, "value_hash")
               .groupBy("text_key")

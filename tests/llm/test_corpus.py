@@ -134,6 +134,14 @@ def test_secrets_are_located_and_judged_by_owners(documents):
     assert masked[1] == "é😀 [secret]' x" and masked[5] == "password: ab, [secret]" and masked[6] is None
 
 
+def test_values_in_very_many_documents_of_one_owner_are_examples(documents):
+    # Both keys are made up for the test.
+    copied, live = "Ab3" + "xY9" * 9, "Cd4" + "zW8" * 9
+    docs = documents([*((i, f"key {copied} {i}", "en", "a") for i in range(100)), (100, f"key {live}", "en", "a")])
+    found = {r.doc_id: (r.n_live, r.n_copied, len(r.spans)) for r in secrets.scan_secrets(docs).collect()}
+    assert found[0] == (0, 1, 0) and found[100] == (1, 0, 1)
+
+
 def test_mix_meets_targets_and_repeats_at_most_twice(documents):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 50), "en", rng.choice(["a", "b", "b", "c", None])) for i in range(400)]
