@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roastery.llm.chat import format_conversations, read_turns, text_part, text_to_learn
 from roastery.llm.common import table
 from roastery.llm.language import identify_languages
 from roastery.llm.main_text import extract_main_text
@@ -19,6 +20,7 @@ from roastery.llm.mixing import mix
 from roastery.llm.near_duplicates import find_near_duplicates
 from roastery.llm.near_vectors import find_near_vectors
 from roastery.llm.packing import pack
+from roastery.llm.phrases import mine_phrases
 from roastery.llm.repetition import judge_repetition
 from roastery.llm.secrets import listed, scan_secrets
 from roastery.llm.token_counts import count_tokens
@@ -90,3 +92,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
     """Repetition measures of each text and whether the quality rules keep it."""
     return judge_repetition(table(spark, root, "documents"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, root, "documents"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of what can be read back from the formatted conversations: all turns, and the text to learn."""
+    chats = format_conversations(turns.withColumn("parts", text_part(F.col("text"))))
+    told = F.transform(read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (chats.withColumn("learnt", text_to_learn(F.col("formatted"), F.col("loss")))
+            .select("conv_id", F.size(told).cast("long").alias("n_turns"), F.sha2(F.array_join(told, ""), 256).alias("turns_sha256"),
+                    F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
