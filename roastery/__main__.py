@@ -4,6 +4,7 @@
     python -m roastery run revenue_by_store_month --raw s3a://bucket/raw --out s3a://bucket/out
     python -m roastery run full_refresh --raw /data/raw --show 20
     python -m roastery catch-up --raw /data/landing --format csv --warehouse s3a://bucket/warehouse
+    python -m roastery catch-up --raw jdbc:postgresql://host/shop --format database --warehouse /data/warehouse
 
 Run it with ``python -m roastery`` or ``spark-submit roastery/__main__.py``;
 the session's own configuration (master, checkpoint folder) is used as given.
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
+from pathlib import Path
 
 from roastery import reports
 from roastery.functions.times import as_datetime
@@ -47,8 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here (Parquet, replaced)")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is absent")
     keep = sub.add_parser("catch-up", help="bring a named warehouse up to date with the raw tables")
-    keep.add_argument("--raw", required=True, help="folder holding the raw tables")
-    keep.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    keep.add_argument("--raw", required=True, help="folder holding the raw tables, or JDBC address of the database")
+    keep.add_argument("--format", choices=("parquet", "csv", "database"), default="parquet")
+    keep.add_argument("--options", help="JSON file with connection properties, such as user, password and driver")
     keep.add_argument("--warehouse", required=True, help="folder of the warehouse, found again by later runs")
     keep.add_argument("--until", help="take only rows landed before this UTC time")
     args = parser.parse_args(argv)
@@ -63,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName("roastery-catch-up").getOrCreate()
-        raw = RawTables(spark, args.raw, fmt=args.format)
+        properties = json.loads(Path(args.options).read_text()) if args.options else None
+        raw = RawTables(spark, args.raw, args.format, properties)
         until = as_datetime(args.until) if args.until else None
         new = catch_up(spark, Warehouse(args.warehouse), {name: raw[name] for name in runs.TABLES}, until)
         print("The warehouse is up to date." if new else "Nothing new.")

@@ -3,9 +3,9 @@
 Marts group by labels, not ids, so two stores that share a location label
 merge and a store with two dimension rows counts under each. Measures are
 rounded to two places, halves away from zero, after aggregating.
-Sales and reviews are first added up per store id, and month where one is
-asked for; only these totals meet the store rows, so no raw row is shuffled
-for a join, however many stores there are.
+Sales and reviews are first added up per store or product id, and month where
+one is asked for; only these totals meet the dimension rows, so no raw row is
+shuffled for a join, however many stores there are.
 """
 
 from __future__ import annotations
@@ -79,8 +79,8 @@ def revenue_by_store(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
 
 def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product names with the most units sold (table top_selling_products)."""
-    joined = sales_with_product(fact.select("product_id", "transaction_qty"), dim_product)
-    out = joined.groupBy("product").agg(
+    sold = fact.groupBy("product_id").agg(F.sum("transaction_qty").alias("transaction_qty"))
+    out = sales_with_product(sold, dim_product).groupBy("product").agg(
         F.sum("transaction_qty").cast("long").alias("total_quantity_sold")
     )
     return out.orderBy(*by_units()).limit(k)

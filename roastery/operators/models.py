@@ -40,13 +40,14 @@ def evaluated_once(df: DataFrame, *cols: Column) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*cols))))
 
 
-def typed_rows(df: DataFrame, time_column: str, *cols: Column) -> DataFrame:
-    """Project ``cols``; when the time column is raw text, parse it only once.
+def typed_rows(df: DataFrame, time_column: str, *cols: Column, by_time: bool = True) -> DataFrame:
+    """Project ``cols``; when the time column is raw text and rows are filtered ``by_time``, parse it only once.
 
     Stored (already typed) inputs keep a plain projection, so day filters on
-    their timestamp still reach the Parquet scan.
+    their timestamp still reach the Parquet scan. So do rows that no time
+    filter follows: if nothing uses their time, it is neither read nor parsed.
     """
-    if df.schema[time_column].dataType.simpleString() == "string":
+    if by_time and df.schema[time_column].dataType.simpleString() == "string":
         return evaluated_once(df, *cols)
     return df.select(*cols)
 
@@ -58,7 +59,7 @@ def all_present(*cols: str) -> Column:
     return cond
 
 
-def store_rows(outlets: DataFrame) -> DataFrame:
+def store_rows(outlets: DataFrame, by_time: bool = True) -> DataFrame:
     """Every outlets row typed: location after null tokens, creation time parsed."""
     return typed_rows(
         outlets,
@@ -66,10 +67,11 @@ def store_rows(outlets: DataFrame) -> DataFrame:
         F.col("store_id").cast("long").alias("store_id"),
         null_if_token("store_location").alias("store_location"),
         event_time(outlets, "created_at").alias("created_at"),
+        by_time=by_time,
     )
 
 
-def product_rows(menu: DataFrame) -> DataFrame:
+def product_rows(menu: DataFrame, by_time: bool = True) -> DataFrame:
     """Every menu row typed: text after null tokens, creation time parsed."""
     return typed_rows(
         menu,
@@ -80,10 +82,11 @@ def product_rows(menu: DataFrame) -> DataFrame:
         null_if_token("product_detail").alias("product_detail"),
         F.col("unit_price").cast(PRICE).alias("unit_price"),
         event_time(menu, "created_at").alias("created_at"),
+        by_time=by_time,
     )
 
 
-def rating_rows(reviews: DataFrame) -> DataFrame:
+def rating_rows(reviews: DataFrame, by_time: bool = True) -> DataFrame:
     """Every review typed: name after null tokens, NaN score as NULL, time parsed."""
     return typed_rows(
         reviews,
@@ -92,6 +95,7 @@ def rating_rows(reviews: DataFrame) -> DataFrame:
         null_if_token("first_name").alias("first_name"),
         F.when(~F.isnan("rating"), F.col("rating")).cast("double").alias("rating"),
         event_time(reviews, "created_at").alias("created_at"),
+        by_time=by_time,
     )
 
 
@@ -120,21 +124,21 @@ REQUIRED = {
 
 def dim_store(outlets: DataFrame, scope: Scope = FULL) -> DataFrame:
     """Stores that have a location; ``store_id`` is not checked."""
-    return store_rows(outlets).where(
+    return store_rows(outlets, by_time=not scope.is_full).where(
         scope.predicate("created_at") & all_present(*REQUIRED["dim_store"])
     )
 
 
 def dim_product(menu: DataFrame, scope: Scope = FULL) -> DataFrame:
     """Products with a category, type, name and price; ``product_id`` is not checked."""
-    return product_rows(menu).where(
+    return product_rows(menu, by_time=not scope.is_full).where(
         scope.predicate("created_at") & all_present(*REQUIRED["dim_product"])
     )
 
 
 def dim_rating(reviews: DataFrame, scope: Scope = FULL) -> DataFrame:
     """Ratings with a reviewer name and a score; store and score range unchecked."""
-    return rating_rows(reviews).where(
+    return rating_rows(reviews, by_time=not scope.is_full).where(
         scope.predicate("created_at") & all_present(*REQUIRED["dim_rating"])
     )
 
@@ -184,7 +188,6 @@ def fact_sales(receipts: DataFrame, menu: DataFrame, scope: Scope = FULL) -> Dat
     return price_sales(clean_sales(receipts, scope), menu)
 
 
-
 MODELS = {
     "dim_store": lambda raw, scope=FULL: dim_store(raw["outlets"], scope),
     "dim_product": lambda raw, scope=FULL: dim_product(raw["menu"], scope),

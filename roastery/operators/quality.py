@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roastery.functions.nulls import is_missing_text
 from roastery.functions.scope import Scope
 from roastery.functions.times import is_unparseable, parse_time
+from roastery.operators.models import evaluated_once
 from roastery.schemas import RAW_TABLES, RECEIPTS
 
 LATE_AFTER_HOURS = 24
@@ -142,9 +143,9 @@ def orphan_references(receipts: DataFrame, reviews: DataFrame, outlets: DataFram
                       menu: DataFrame) -> DataFrame:
     """Rows and distinct ids of sales and reviews pointing at unknown stores or products.
 
-    Each referencing table is scanned once: it is joined (left) to the small
-    lists of known store and product ids, and conditional counts give the
-    orphan rows and orphan ids of every check together.
+    Each referencing table is scanned once and its rows are counted by the ids
+    that they name. Only these counts are joined (left) to the lists of known
+    store and product ids, which gives every check's orphan rows and ids together.
     """
     stores = outlets.select("store_id").where(F.col("store_id").isNotNull()).distinct()
     stores = stores.withColumn("_store_known", F.lit(True))
@@ -154,27 +155,27 @@ def orphan_references(receipts: DataFrame, reviews: DataFrame, outlets: DataFram
     def orphan(col: str, flag: str) -> F.Column:
         return F.col(col).isNotNull() & F.col(flag).isNull()
 
-    sales = receipts.select("store_id", "product_id").join(stores, "store_id", "left")
+    sales = receipts.groupBy("store_id", "product_id").agg(F.count("*").alias("n")).join(stores, "store_id", "left")
     sales = sales.join(products, "product_id", "left")
     s = orphan("store_id", "_store_known")
     p = orphan("product_id", "_product_known")
     sales_counts = sales.agg(
-        F.count_if(s).alias("store_rows"),
+        F.sum(F.when(s, F.col("n")).otherwise(0)).alias("store_rows"),
         F.countDistinct(F.when(s, F.col("store_id"))).alias("store_ids"),
-        F.count_if(p).alias("product_rows"),
+        F.sum(F.when(p, F.col("n")).otherwise(0)).alias("product_rows"),
         F.countDistinct(F.when(p, F.col("product_id"))).alias("product_ids"),
     ).selectExpr(
         "stack(2, 'receipts.store_id', store_rows, store_ids, "
         "'receipts.product_id', product_rows, product_ids) AS (check_name, orphan_rows, orphan_ids)"
     )
-    rated = reviews.select("store_id").join(stores, "store_id", "left")
+    rated = reviews.groupBy("store_id").agg(F.count("*").alias("n")).join(stores, "store_id", "left")
     r = orphan("store_id", "_store_known")
     review_counts = rated.agg(
-        F.count_if(r).alias("orphan_rows"),
+        F.sum(F.when(r, F.col("n")).otherwise(0)).alias("orphan_rows"),
         F.countDistinct(F.when(r, F.col("store_id"))).alias("orphan_ids"),
     ).select(F.lit("reviews.store_id").alias("check_name"), "orphan_rows", "orphan_ids")
     return sales_counts.unionByName(review_counts).select(
-        "check_name", F.col("orphan_rows").cast("long"), F.col("orphan_ids").cast("long")
+        "check_name", F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"), F.col("orphan_ids").cast("long")
     )
 
 
@@ -187,8 +188,8 @@ def late_rows_report(receipts: DataFrame, reviews: DataFrame) -> DataFrame:
     limit = LATE_AFTER_HOURS * MICROS_PER_HOUR
 
     def late(name: str, df: DataFrame, time_col: str) -> DataFrame:
-        t = parse_time(time_col)
-        rows = df.select(t.alias("t"), _delay_micros(F.col("landed_at"), t).alias("delay"))
+        times = evaluated_once(df, parse_time(time_col).alias("t"), F.col("landed_at"))
+        rows = times.select("t", _delay_micros(F.col("landed_at"), F.col("t")).alias("delay"))
         rows = rows.where(F.col("t").isNotNull() & (F.col("delay") > limit))
         out = rows.groupBy(F.to_date("t").alias("event_date")).agg(
             F.count(F.lit(1)).alias("late_rows"), F.max("delay").alias("max_delay")

@@ -10,12 +10,15 @@ table it would have replaced survives. A missing input fails the job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastery.functions.nulls import NULL_TOKENS, null_if_token
 from roastery.functions.scope import Scope
-from roastery.functions.times import is_unparseable, parse_time
+from roastery.functions.times import is_unparseable
+from roastery.operators.models import event_time
 from roastery.plans.concurrent import run_all
 from roastery.plans.layout import OperationalStore
 from roastery.schemas import RAW_TABLES, TableSpec
@@ -26,11 +29,11 @@ SUMMARY = "table_name string, rows_read bigint, rows_in_scope bigint, rows_writt
 
 def typed_operational(raw: DataFrame, spec: TableSpec,
                       null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Raw rows with null tokens removed from text and the time text parsed."""
+    """Raw rows with null tokens removed from text and the time parsed, if it is text."""
     cols = []
     for name, dtype in spec.columns:
         if name == spec.time_col:
-            cols.append(parse_time(name).alias(name))
+            cols.append(event_time(raw, name).alias(name))
         elif name in spec.text_cols:
             cols.append(null_if_token(name, null_tokens).alias(name))
         else:
@@ -68,8 +71,8 @@ def ingest_table(raw: DataFrame, spec: TableSpec, store: OperationalStore,
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     batch = in_scope(counted).observe(scope_obs, F.count(F.lit(1)).alias("rows"))
     store.write(batch, spec.name, mode)
-    written = observed_rows(scope_obs)
-    return observed_rows(read_obs), written, written
+    written = observed_rows(scope_obs, in_scope(raw).count)
+    return observed_rows(read_obs, raw.count), written, written
 
 
 def ingest(spark: SparkSession, sources: dict[str, DataFrame], store: OperationalStore,
@@ -87,3 +90,14 @@ def ingest(spark: SparkSession, sources: dict[str, DataFrame], store: Operationa
     }
     rows = [(name, *counts) for name, counts in run_all(jobs)]
     return spark.createDataFrame(rows, SUMMARY)
+
+
+def rows_by_day(spark: SparkSession, store: OperationalStore, tables: list[str]) -> DataFrame:
+    """Rows of each operational table by the UTC day of their time, NULL for those without one."""
+    parts = []
+    for name in tables:
+        spec = RAW_TABLES[name]
+        day = F.to_date(spec.time_col).alias("event_date")
+        parts.append(store.read(spark, spec, Scope.full()).groupBy(day).agg(F.count("*").alias("rows"))
+                     .select(F.lit(name).alias("table_name"), "event_date", "rows"))
+    return reduce(DataFrame.unionByName, parts)

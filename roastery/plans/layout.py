@@ -65,11 +65,11 @@ class OperationalStore:
     num_partitions: int = 8
 
     def write(self, df: DataFrame, table: str, mode: str) -> None:
-        """``overwrite``, ``append``, or for Parquet ``replace_days``: the days that ``df`` has rows for."""
+        """``overwrite``, ``append``, or ``replace_days``: the days that ``df`` has rows for."""
         if self.url:
             if mode == "replace_days":
-                raise ValueError("a database table cannot replace single days")
-            if mode == "overwrite":
+                jdbc.replace_days(df, self.url, table, RAW_TABLES[table].time_col, self.properties)
+            elif mode == "overwrite":
                 jdbc.write_replace(df, self.url, table, self.properties)
             else:
                 jdbc.write_append(df, self.url, table, self.properties)

@@ -120,8 +120,7 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], wh: Warehouse,
     The run date is resolved once, in UTC, before any step runs, and every
     step uses it: a full load takes all rows; otherwise each step takes the
     day before the run date and replaces that day, so a repeated run
-    changes nothing. (A database store appends: there, repeat a day only after
-    deleting its rows.) Any failure raises and stops the run. Rows that land
+    changes nothing. Any failure raises and stops the run. Rows that land
     after their day was taken are picked up by ``catch_up``.
     """
     run_date = as_date(as_of)
@@ -129,7 +128,7 @@ def refresh(spark: SparkSession, sources: dict[str, DataFrame], wh: Warehouse,
     day = None if scope.is_full else scope.days[0]
     store = store or OperationalStore(wh)
     tables = list(sources)
-    ingest.ingest(spark, sources, store, scope, None if scope.is_full or store.url else "replace_days")
+    ingest.ingest(spark, sources, store, scope, None if scope.is_full else "replace_days")
     extract.extract(spark, store, tables, scope)
     stage.stage(spark, wh, tables, day, None if scope.is_full else "replace_days")
     star.build_star(spark, wh, star.staged_sources(spark, wh, scope), scope, mode)

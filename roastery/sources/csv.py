@@ -49,7 +49,7 @@ def write_csv(df: DataFrame, path: str) -> int:
     obs = new_observation()
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     counted.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return observed_rows(obs)
+    return observed_rows(obs, df.count)
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

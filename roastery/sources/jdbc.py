@@ -1,14 +1,21 @@
-"""Relational tables over JDBC: parallel range reads, pushed-down day filters, replace.
+"""Relational tables over JDBC: parallel range reads, pushed-down day filters, replace all or single days.
 
 Reads split on a numeric column into ``num_partitions`` ranges that executors
 fetch in parallel. Spark's range reader puts NULLs of the split column into
 the first range, so every row is read exactly once. Filters on the stored
 timestamp column are pushed into the database's WHERE clause.
+
+Single days are replaced in one transaction: executors first write the new
+rows to a table of their own, then the database itself deletes the old ones
+and takes the new ones over. A run that fails before that leaves the old rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +35,70 @@ def write_append(df: DataFrame, url: str, table: str, properties: dict | None =
     df.write.mode("append").jdbc(url, table, properties=properties or {})
 
 
+@contextmanager
+def transaction(spark: SparkSession, url: str, properties: dict | None = None) -> Iterator:
+    """A connection of the session's JVM whose statements take effect together or, after an error, not at all."""
+    jvm, own = spark._jvm, dict(properties or {})
+    settings = jvm.java.util.Properties()
+    for key, value in own.items():
+        settings.setProperty(key, value)
+    if "driver" in own:  # may come with the session's packages, where the driver manager does not look
+        loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+        connection = loader.loadClass(own["driver"]).newInstance().connect(url, settings)
+    else:
+        connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def replace_days(df: DataFrame, url: str, table: str, time_column: str, properties: dict | None = None) -> None:
+    """Replace the UTC days that ``df`` has rows for, that of rows without a time included.
+
+    Other days stay, so a batch without rows changes nothing. The table is created if need be.
+    """
+    spark, loaded = df.sparkSession, f"{table}_load_{uuid.uuid4().hex[:8]}"
+    write_append(df.limit(0), url, table, properties)
+    try:
+        write_replace(df, url, loaded, properties)
+        new = spark.read.jdbc(url, loaded, properties=properties or {})
+        # One row for each day of the calendar at most.
+        days = [r[0] for r in new.select(F.to_date(time_column)).distinct().collect()]
+        with transaction(spark, url, properties) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            names = [f"{quote}{c}{quote}" for c in (time_column, *df.columns)]
+            for day in days:
+                if day is None:
+                    delete = connection.prepareStatement(f"DELETE FROM {table} WHERE {names[0]} IS NULL")
+                else:
+                    delete = connection.prepareStatement(f"DELETE FROM {table} WHERE {names[0]} >= ? AND {names[0]} < ?")
+                    for i in (0, 1):
+                        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=i)
+                        delete.setTimestamp(i + 1, spark._jvm.java.sql.Timestamp(int(start.timestamp()) * 1000))
+                delete.executeUpdate()
+            columns = ", ".join(names[1:])
+            connection.createStatement().executeUpdate(
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {loaded}")
+    finally:
+        drop_if_there(spark, url, loaded, properties)
+
+
+def drop_if_there(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> None:
+    """Drop a table that this module made, if it got that far."""
+    with transaction(spark, url, properties) as connection:
+        found = connection.getMetaData().getTables(None, None, "%", None)
+        while found.next():
+            if found.getString("TABLE_NAME").lower() == table.lower():
+                connection.createStatement().executeUpdate(f"DROP TABLE {table}")
+                return
+
+
 def column_bounds(spark: SparkSession, url: str, table: str, column: str,
                   properties: dict | None = None) -> tuple[int, int]:
     """Min and max of a numeric column, computed inside the database."""

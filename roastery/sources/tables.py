@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,9 +55,10 @@ class LostMetricsError(RuntimeError):
     """The write's row counts are lost, so it is not known which days are empty."""
 
 
-def observed_rows(obs: Observation) -> int:
-    """Rows counted by an observation (``rows`` metric), 0 when none ran."""
-    return int((observed_metrics(obs) or {}).get("rows", 0) or 0)
+def observed_rows(obs: Observation, again: Callable[[], int]) -> int:
+    """Rows counted by an observation (``rows`` metric), or by ``again`` if its metrics are lost."""
+    seen = observed_metrics(obs)
+    return again() if seen is None else int(seen.get("rows", 0) or 0)
 
 
 def _rebalanced(df: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def write_partitioned(
     if seen is None:
         if mode == "replace_days" and not out.isEmpty():
             raise LostMetricsError(f"{path}: the days are written, but emptied ones may keep old rows; run it again")
-        seen = {}
+        seen = {"rows": out.count()}
     rows = int(seen.get("rows", 0) or 0)
     if mode == "replace_days":
         empty = df.sparkSession.createDataFrame([], df.schema)
@@ -145,7 +147,7 @@ def write_replace(df: DataFrame, path: str) -> int:
     """Create or replace an unpartitioned table (a mart); return rows written."""
     obs = new_observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return observed_rows(obs)
+    return observed_rows(obs, lambda: df.sparkSession.read.schema(df.schema).parquet(path).count())
 
 
 def write_unless_empty(df: DataFrame, path: str, mode: str = "overwrite") -> int:
@@ -157,4 +159,4 @@ def write_unless_empty(df: DataFrame, path: str, mode: str = "overwrite") -> int
         return 0
     obs = new_observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return observed_rows(obs)
+    return observed_rows(obs, df.count)
