@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastery.functions.scope import Scope
 from roastery.functions.times import as_date
-from roastery.operators import baskets, forecast, history, marts, models, quality, ratings, sales, sketches
+from roastery.operators import baskets, drivers, forecast, history, marts, models, quality, ratings, sales, sketches
 from roastery.schemas import EVENT_DATE, STAR_TABLES
 from roastery.session import run_folder
 from roastery.sources.raw import RawTables
@@ -371,6 +371,11 @@ def sales_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     return history.sales_point_in_time(lines, raw.menu, raw.outlets)
 
 
+def revenue_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Why each store's revenue changed from month to month: prices, quantities, products added or dropped."""
+    return drivers.revenue_drivers(sales_point_in_time(spark, root))
+
+
 def store_demand_forecast(spark: SparkSession, root: str, last_day: str = "2024-06-16") -> DataFrame:
     """Units each store is expected to sell on each of the 14 days after ``last_day``."""
     return forecast.store_demand(sales_point_in_time(spark, root), as_date(last_day))
