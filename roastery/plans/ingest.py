@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from roastery.functions.nulls import NULL_TOKENS, null_if_token
 from roastery.functions.scope import Scope
@@ -36,6 +37,8 @@ def typed_operational(raw: DataFrame, spec: TableSpec,
             cols.append(event_time(raw, name).alias(name))
         elif name in spec.text_cols:
             cols.append(null_if_token(name, null_tokens).alias(name))
+        elif isinstance(dtype, DoubleType):  # NaN counts as missing, and most databases can't hold it
+            cols.append(F.when(~F.isnan(name), F.col(name)).cast(dtype).alias(name))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
     return raw.select(*cols)
