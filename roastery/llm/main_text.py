@@ -11,11 +11,17 @@ A path finds the heart of a text, not its limits: headings, leads and further
 sections often stand beside it. So the text is that of the whole article or
 main element around it, and what else is not a link in the outermost one, or
 on the page if there is none.
+
+A class that sounds like a menu or an advert is only a hint. Page builders give
+such names to wrappers of articles too, so an element that holds nearly all of
+a page's text, or text where links would be expected, is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,13 +40,20 @@ SKIPPED = frozenset("script style noscript template head nav header footer aside
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that mark menus, notices, adverts and reader comments.
+# Words in a class, id or role that hint at menus, notices, adverts and reader comments.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|"
     r"masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|"
     r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-# Words of a class that tell how a page is laid out, such as has-sidebar, not what an element is.
-LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
+# Of these, words that mark reader comments, which can be longer than the article,
+COMMENTS = re.compile(r"comment|disqus|repl|respond", re.IGNORECASE)
+# and words that elements with text of the article often have as well.
+COMMON = re.compile(r"(?:^|[\s_-])(?:share|sharing|social|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Names that tell how a page is laid out or what it is about, such as has-sidebar, not what an element is.
+LAYOUT = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)[_-]\S*", re.IGNORECASE)
+NEARLY_ALL = 0.8  # of a page's text, at which an element is no boilerplate
+LEAST_TEXT = 200  # characters that it must have then
+SHORT = 30  # characters of text beside links, up to which an element is a bar of links
 # Elements that hold a whole page or text, whatever their class says.
 PAGE = frozenset("html body main article".split())
 # Start tags and the open elements that end there, as their end tags may be left out.
@@ -60,24 +73,52 @@ BROADCAST_HOSTS = 200_000
 
 
 class Node:
-    """A container: its path, own blocks of text in page order, and the length of linked text."""
+    """A container: its path (as a digest, however deep it is), and the lengths of its own text and linked text."""
+
+    __slots__ = ("tag", "path", "parent", "text", "linked", "holds_more")
+
+    def __init__(self, tag: str, label: str, parent: Node | None):
+        self.tag, self.parent = tag, parent
+        self.path = blake2b(f"{parent.path}/{label}".encode("utf-8", "replace"), digest_size=8).hexdigest() if parent else ""
+        self.text = self.linked = 0
+        self.holds_more = False  # other containers
+        if parent:
+            parent.holds_more = True
+
 
-    __slots__ = ("tag", "path", "parent", "text", "paragraphs", "linked")
+class Suspect:
+    """An element that sounds like boilerplate: the lengths of its text and linked text, and its links."""
 
-    def __init__(self, tag: str, path: str, parent: Node | None):
-        self.tag, self.path, self.parent = tag, path, parent
-        self.text = self.paragraphs = self.linked = 0
+    __slots__ = ("label", "parent", "text", "linked", "links")
+
+    def __init__(self, label: str, parent: Suspect | None):
+        self.label, self.parent = label, parent
+        self.text = self.linked = self.links = 0
+
+    def is_innocent(self, page_text: int) -> bool:
+        if COMMENTS.search(self.label):
+            return False
+        if not BOILERPLATE.search(COMMON.sub(" ", self.label)):
+            return not self.links or self.text > self.linked + SHORT
+        return self.text >= max(LEAST_TEXT, NEARLY_ALL * page_text)
 
 
 class PageReader(HTMLParser):
-    """Reads a page once into blocks of text, each with the container that it stands in."""
+    """Reads a page once into blocks of text, each with the container that it stands in.
 
-    def __init__(self) -> None:
+    ``innocent`` has the numbers of the suspects, in page order, whose text counts.
+    """
+
+    def __init__(self, innocent: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.innocent = innocent
+        self.suspects: list[Suspect] = []
         self.root = Node("", "", None)
         self.nodes = [self.root]
         self.blocks: list[tuple[Node, str, bool]] = []  # container, text, whether most of it is linked
-        self.open: list[tuple[str, Node, bool]] = []  # tag, container inside it, whether text is left out
+        # Tag, container inside it, whether text is left out, and the suspect around it whose text is measured.
+        self.open: list[tuple[str, Node, bool, Suspect | None]] = []
+        self.n_open: Counter = Counter()
         self.parts: list[str] = []
         self.links = self.linked = 0
         self.title = False  # inside h1, which often links to its own page
@@ -93,13 +134,12 @@ class PageReader(HTMLParser):
             if text:
                 self.blocks.append((self.node, text, linked and not self.title))
                 self.node.text += len(text)
-                self.node.paragraphs += len(text) > 80
         self.title = False
 
     def end_open(self, tag: str) -> None:
         """Close the elements that end where ``tag`` starts, as their end tags may be left out."""
         if self.open and self.open[-1][0] == "head" and tag not in HEAD:
-            self.open.pop()
+            self.end_from(len(self.open) - 1)
         ended = (*ENDED.get(tag, ()), *(("p",) if tag in P_ENDS else ()))
         cut = len(self.open)
         for i in range(len(self.open) - 1, -1, -1) if ended else ():
@@ -108,16 +148,31 @@ class PageReader(HTMLParser):
                 cut = i
             elif name in BOUNDS or name in CONTAINERS:
                 break
-        del self.open[cut:]
+        self.end_from(cut)
+
+    def end_from(self, first: int) -> None:
+        """Close all open elements from number ``first`` on."""
+        for element in self.open[first:]:
+            self.n_open[element[0]] -= 1
+        del self.open[first:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
+        suspect = self.open[-1][3] if self.open else None
+        if suspect and tag in ("a", "button"):
+            suspect.links += 1
         if tag in INLINE and not attrs:
             return
         label = "" if tag in PAGE else " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        skip = (tag in SKIPPED or bool(label and BOILERPLATE.search(LAYOUT.sub("", label)))
-                or any(k == "hidden" for k, _ in attrs))
+        never = tag in SKIPPED or any(k == "hidden" for k, _ in attrs)
+        label = LAYOUT.sub("", label)
+        skip = never
+        excluded = bool(self.open) and self.open[-1][2] and suspect is None  # inside a menu, form or the like
+        if label and not (never or excluded) and BOILERPLATE.search(label):
+            skip = len(self.suspects) not in self.innocent
+            suspect = Suspect(label, suspect)
+            self.suspects.append(suspect)
         if tag in INLINE and not skip:
             return
         self.end_block()
@@ -130,9 +185,10 @@ class PageReader(HTMLParser):
         node = self.node
         if tag in CONTAINERS and not (skip or out):
             name = re.sub(r"\d+", "", next((v for k, v in attrs if k == "class" and v), ""))
-            node = Node(tag, ".".join([f"{node.path}/{tag}", *sorted(name.split())]), node)
+            node = Node(tag, ".".join([tag, *sorted(name.split())]), node)
             self.nodes.append(node)
-        self.open.append((tag, node, out or skip))
+        self.open.append((tag, node, out or skip, None if never else suspect))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -142,28 +198,50 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, -1, -1) if self.n_open[tag] else ():
             if self.open[i][0] == tag:
                 self.end_block()
-                del self.open[i:]
+                self.end_from(i)
                 return
         if tag not in INLINE:
             self.end_block()
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        _, _, out, suspect = self.open[-1] if self.open else (None, None, False, None)
+        if suspect:
+            if self.links:
+                suspect.linked += len(data.strip())
+            else:
+                suspect.text += len(data.strip())
+        if not out:
             self.parts.append(data)
             if self.links:
                 self.node.linked += len(data)
                 self.linked += len(data)
 
 
+def innocent_suspects(page: PageReader) -> frozenset[int]:
+    """Numbers of the suspects that are no boilerplate after all."""
+    for s in reversed(page.suspects):  # parents come first
+        if s.parent:
+            s.parent.text += s.text
+            s.parent.linked += s.linked
+            s.parent.links += s.links
+    left_out = sum(s.text for s in page.suspects if s.parent is None)
+    all_text = left_out + sum(len(text) for _, text, linked in page.blocks if not linked)
+    return frozenset(i for i, s in enumerate(page.suspects) if s.text and s.is_innocent(all_text))
+
+
 def read_page(html: str) -> PageReader:
-    reader = PageReader()
-    reader.feed(html)
-    reader.close()
-    reader.end_block()
-    return reader
+    """Read a page, and once more if suspects turn out to be innocent."""
+    innocent: frozenset[int] = frozenset()
+    while True:
+        page = PageReader(innocent)
+        page.feed(html)
+        page.close()
+        page.end_block()
+        if innocent or not (innocent := innocent_suspects(page)):
+            return page
 
 
 def scores(page: PageReader) -> dict[str, float]:
@@ -199,7 +277,7 @@ def text_at(html: str | None, path: str | None) -> str:
     beside it, or else of the page, all blocks but links are added.
     """
     page = read_page(html or "")
-    if path is None or not any(n.path == path and n.text or n.path.startswith(path + "/") for n in page.nodes):
+    if path is None or not any(n.path == path and (n.text or n.holds_more) for n in page.nodes):
         own = scores(page)
         path = max(own, key=lambda p: (own[p], p))
     full, wide, beside = set(), set(), set()

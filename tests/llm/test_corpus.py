@@ -238,6 +238,33 @@ def test_main_text_survives_layout_classes_and_omitted_end_tags():
     assert text("<head><title>x</title><body><p>One <span class='ad'>x<p>Two") == "One Two"
 
 
+def test_main_text_keeps_articles_in_wrappers_that_sound_like_boilerplate():
+    text, aside = "Plain words of an article. " * 12, "<div class='sidebar'>x</div><div class='ad'>buy</div>"
+
+    def read(html):
+        return main_text.text_at(html, None)
+
+    want = text.strip()
+    assert read(f"<body>{aside}<div class='elementor-widget elementor-widget-text-editor'><p>{text}</div>") == want
+    assert read(f"<body>{aside}<div class='post category-social tag-cookies hentry'><p>{text}</div>") == want
+    assert read(f"<body><div class='related-wrap'><p>{text}<div class='notice'>x</div></div>") == want
+    assert read(f"<body><article><p>{text}<p class='share-price'>Up 3%</p></article>") == want + " Up 3%"
+    bar = "<div class='share'>Share: <a href=/>here</a> <a href=/>there</a></div><div class='widget'><a href=/>Next</a></div>"
+    assert read(f"<body><article><p>{text}{bar}</article>") == want
+    # Readers can write more than the author.
+    assert read(f"<body><article><p>{text}</article><div class='comments'>{text * 20}</div>") == want
+
+
+def test_main_text_of_very_deep_pages():
+    import tracemalloc
+
+    n = 100_000
+    tracemalloc.start()
+    found = main_text.text_at("".join(f"<div class=c{i % 7}>" for i in range(n)) + "Deep</p>" + "</i></li>" * n, None)
+    assert found == "Deep" and tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_empty_tables(documents, spark):
     docs = documents([])
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
