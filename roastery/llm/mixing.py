@@ -24,7 +24,7 @@ from roastery.llm.common import WORD, stored
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_PASSES = 2
-MAX_PATTERNS = 20_000
+MAX_PATTERNS = 200_000  # some 100 MB on the driver
 SLOTS = 1024
 CUT = 0.001  # of a pattern's amount, by which whole documents may miss it
 
@@ -44,7 +44,8 @@ def share_out(total: float, weights: list[float], caps: list[float]) -> list[flo
         for i in full or open_:
             parts[i] = caps[i] if full else weights[i] * unit
         left -= sum(parts[i] for i in full or open_)
-        open_ = [i for i in open_ if i not in set(full)] if full else []
+        closed = set(full)
+        open_ = [i for i in open_ if i not in closed] if full else []
     return parts
 
 
@@ -172,7 +173,9 @@ def last_start(rows: DataFrame, place: str, start: Column, *more: str) -> DataFr
 
 
 def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` (from ``measured``) with its plan and ``taken``: words that the mix takes of each.
+    """``docs`` (from ``measured``) with ``__taken``, the words that the mix takes of each, and its plan.
+
+    Columns of the plan get two underscores in front, so that any column of ``docs`` keeps its name and values.
 
     Documents before the edge get one pass more than those after it. The one
     at the edge is taken whole or not at all, whichever is nearer to the
@@ -180,10 +183,11 @@ def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
     are treated alike. The plan has at most ``MAX_PATTERNS`` rows, which is
     why it is broadcast.
     """
+    plan = plan.select("__pattern", *(F.col(c).alias(f"__{c}") for c in plan.columns if c != "__pattern"))
     place = F.struct("__slot", "__place")
-    part = F.when(place < F.col("edge"), 1.0).when(place == F.col("edge"), F.col("part")).otherwise(0.0)
+    part = F.when(place < F.col("__edge"), 1.0).when(place == F.col("__edge"), F.col("__part")).otherwise(0.0)
     return (docs.join(F.broadcast(plan), "__pattern")
-            .withColumn("taken", (F.col("passes") * F.col("__size") + F.round(part * F.col("__size"))).cast("long")))
+            .withColumn("__taken", (F.col("__passes") * F.col("__size") + F.round(part * F.col("__size"))).cast("long")))
 
 
 def mix(docs: DataFrame, sources: Column, seed: int = 0) -> DataFrame:
@@ -196,7 +200,7 @@ def mix(docs: DataFrame, sources: Column, seed: int = 0) -> DataFrame:
     sized = stored(measured(docs.select("doc_id", "text", sources.alias("__sources")), F.col("__sources"), seed)
                    .select("doc_id", "__pattern", "__size", "__place", "__slot"), "mix-sizes")
     return (take(sized, plan_mix(sized))
-            .select("doc_id", F.col("__size").alias("size"), "source_sizes", "targets", "taken"))
+            .select("doc_id", *(F.col(f"__{c}").alias(c) for c in ("size", "source_sizes", "targets", "taken"))))
 
 
 def mixed_documents(docs: DataFrame, sources: Column, seed: int = 0) -> DataFrame:
@@ -209,9 +213,9 @@ def mixed_documents(docs: DataFrame, sources: Column, seed: int = 0) -> DataFram
     mixed = take(sized, plan_mix(stored(sized.select("__pattern", "__size", "__place", "__slot"), "mix-sizes")))
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
                                  F.lit(1), F.col("__words").cast("int")), "")
-    rows = (mixed.where("taken > 0")
+    rows = (mixed.where("__taken > 0")
             .withColumn("__words", F.explode(F.expr(
-                "transform(sequence(1, cast(ceil(taken / __size) as int)), i -> least(__size, taken - (i - 1) * __size))")))
+                "transform(sequence(1, cast(ceil(__taken / __size) as int)), i -> least(__size, __taken - (i - 1) * __size))")))
             .withColumn("text", F.when(F.col("__words") == F.col("__size"), F.col("text")).otherwise(start)))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -10,6 +10,8 @@ Candidates that look live become spans as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,19 @@ KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,kind:int,stop:int,value:string>>"
 EXAMPLE_OWNERS = 3
 EXAMPLE_DOCUMENTS = 100
+BLOCK = 64  # finds whose results are put together before they join those of the whole text
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK``, so that building results step by step copies little."""
+    return bound(items, lambda a: F.transform(
+        F.filter(F.sequence(F.lit(0), F.floor(F.size(a) / BLOCK).cast("int")), lambda k: k * BLOCK < F.size(a)),
+        lambda k: F.slice(a, k * BLOCK + 1, BLOCK)))
 
 
 def spans(text: Column, pattern: str, kind: int, value: str | None = None, least: int = 0) -> Column:
@@ -47,7 +62,18 @@ def spans(text: Column, pattern: str, kind: int, value: str | None = None, least
         return F.struct(stop.alias("at"), F.when(keep, F.concat(so_far["out"], F.array(span)))
                         .otherwise(so_far["out"]).alias("out"))
 
-    located = F.aggregate(steps, start, step, lambda r: r["out"])
+    def offsets(parts: Column) -> Column:
+        """Where each block of steps starts in the text."""
+        first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(parts, first, lambda r, p: F.struct(
+            (r["at"] + p["at"]).alias("at"), F.concat(r["out"], F.array(r["at"])).alias("out")), lambda r: r["out"])
+
+    def moved(part: Column, by: Column) -> Column:
+        return F.transform(part["out"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["stop"] + by).alias("stop"), s["value"].alias("value")))
+
+    located = bound(F.transform(blocks(steps), lambda b: F.aggregate(b, start, step)),
+                    lambda parts: F.flatten(F.zip_with(parts, offsets(parts), moved)))
     return F.when(F.size(found) > 0, located).otherwise(F.array().cast(SPAN))
 
 
@@ -66,8 +92,7 @@ def listed(found: Column) -> Column:
 def found_secrets(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, source, ``text_key``, its base spans and its further candidates.
 
-    A cheap test for a keyword or a long run decides whether a text is
-    searched at all. Candidates that overlap a base span are left out.
+    Candidates that overlap a base span are left out.
     """
     text = F.coalesce("text", F.lit(""))
     base = base_spans(F.col("__text"))
@@ -128,18 +153,26 @@ def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     judged = (scan_secrets(docs).where(F.size("spans") > 0)
               .groupBy("text_key").agg(F.first("spans").alias("__spans")))
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(so_far: Column, s: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        inside = s["start"] < so_far["at"]
-        return F.struct(F.greatest(so_far["at"], s["stop"]).alias("at"),
-                        F.when(inside, so_far["out"]).otherwise(F.concat(so_far["out"], gap, F.lit(mask))).alias("out"))
+    def masked_block(so_far: Column, block: Column) -> Column:
+        """Add the text from where the last block ended to the end of this one, with its spans masked."""
+        first = so_far["at"]
+        last = F.greatest(first, F.array_max(F.transform(block, lambda s: s["stop"])))
+
+        def step(r: Column, s: Column, own: Column) -> Column:
+            gap = F.substring(own, r["at"] - first + 1, s["start"] - r["at"])
+            return F.struct(F.greatest(r["at"], s["stop"]).alias("at"),
+                            F.when(s["start"] < r["at"], r["out"]).otherwise(F.concat(r["out"], gap, F.lit(mask))).alias("out"))
+
+        told = bound(F.substring(text, first + 1, last - first), lambda own: F.aggregate(
+            block, F.struct(first.alias("at"), F.lit("").alias("out")), lambda r, s: step(r, s, own), lambda r: r["out"]))
+        return F.struct(last.alias("at"), F.concat(so_far["out"], F.array(told)).alias("out"))
 
-    masked = F.aggregate("__spans", start, step,
-                         lambda r: F.concat(r["out"], F.substring(text, r["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    masked = F.aggregate(blocks(F.col("__spans")), start, masked_block, lambda r: F.concat(
+        F.array_join(r["out"], ""), F.substring(text, r["at"] + 1, F.length(text))))
     rows = (docs.withColumn("__key", F.xxhash64(F.coalesce("text", F.lit(""))))
-            .join(judged, F.col("__key") == F.col("text_key"), "left")
+            .join(judged.withColumnRenamed("text_key", "__text_key"), F.col("__key") == F.col("__text_key"), "left")
             .withColumn("text", F.when(F.col("__spans").isNull(), text).otherwise(masked)))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("__spans").isNull(), F.col("n_chars"))

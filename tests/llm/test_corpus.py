@@ -174,6 +174,11 @@ def test_mix_takes_whole_documents(documents):
     assert len(cut) <= 2
 
 
+def test_mix_of_very_many_sources(documents):
+    found = mixing.mix(documents([(i, "w " * (1 + i % 5), "en", f"s{i}") for i in range(25_000)]), F.array("source")).collect()
+    assert len(found) == 25_000 and all(abs(r.taken - r.targets[0]) <= 1 and r.taken <= 2 * r.size for r in found)
+
+
 def test_flow_sends_shared_documents_where_they_are_needed():
     # Pattern 1 belongs to both sources; source 0 can also use pattern 0, so pattern 1 serves source 1.
     assert mixing.route([10, 10], [[0], [0, 1]], [10, 10], 2) == [10, 10]
@@ -265,6 +270,44 @@ def test_main_text_of_very_deep_pages():
     tracemalloc.stop()
 
 
+def plain_secrets(text):
+    """Base spans found one by one, as (start, kind number, stop)."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[1]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if m.end() - m.start() >= 20]
+    found += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]+", text) if m.end() - m.start() >= 24]
+    return sorted(found)
+
+
+def test_very_many_secrets_in_one_text(documents):
+    # Made-up credentials, some inside others, thousands of them in one text.
+    rng = random.Random(9)
+    pieces = ["token=abcdef", "password: '0123456789abcdef01234567-0123456789abcdef01234567'", "AKIA" + "Q" * 20, "é😀", " ", "api_key = short",
+              "secret:ab", "f" * 30, "\n", "plain"]
+    texts = [" ".join(rng.choices(pieces, k=k)) for k in (0, 1, 5, 200, 1000, 20_000)]
+    docs = documents([(i, t, "en", "a") for i, t in enumerate(texts)])
+    for r in secrets.scan_secrets(docs).collect():
+        assert [(s.start, s.kind, s.stop) for s in r.base] == plain_secrets(texts[r.doc_id])
+    for r in secrets.without_secrets(docs).collect():
+        out, at = [], 0
+        for start, _, stop in plain_secrets(texts[r.doc_id]):
+            out += [texts[r.doc_id][at:start], "[secret]"] if start >= at else []
+            at = max(at, stop)
+        assert r.text == "".join(out) + texts[r.doc_id][at:]
+
+
+def test_stages_keep_columns_of_any_name(spark, documents):
+    names = ["text_key", "part", "edge", "passes", "targets", "source_sizes", "taken", "component", "first", "spans", "m", "words"]
+    text = " ".join(f"word{i}" for i in range(80)) + " token=abcdef"
+    docs = documents([(i, f"{text} {i} {i * 7} {i * 13} " + " ".join(f"x{i}y{j}" for j in range(60)), "en", "a") for i in range(4)])
+    docs = docs.select("*", *(F.concat(F.lit(n), "doc_id").alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns, name
+        rows = left.collect()
+        assert rows and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name
+
+
 def test_empty_tables(documents, spark):
     docs = documents([])
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
