@@ -33,8 +33,8 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENDS = b".,;:!?\n\v\f\r"  # characters that end a piece of text, past which no phrase goes
 BREAK = b"\xff"  # stands for them; no UTF-8 text has this byte
 PLAIN = bytes.maketrans(CAPITALS + ENDS, CAPITALS.lower() + BREAK * len(ENDS))
-CHUNK = 4 << 20  # bytes of a text that are split into words at a time
-BATCH = 16 << 20  # bytes of text whose phrases are added up before they leave a task
+CHUNK = 2 << 20  # bytes of a text that are split into words at a time
+BATCH = 6 << 20  # bytes of text whose phrases are added up before they leave a task
 BITS = 26  # of a place in the bitmap, which takes 8 MB
 SPREAD = 64  # parts in which the best phrases of a language are looked for first
 WORDS = ("w1", "w2", "w3")
@@ -50,7 +50,7 @@ class Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        if len(self) > 1 << 19:
+        if len(self) > 1 << 18:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word, self.seed) if word != BREAK else 0
         return value
