@@ -18,6 +18,7 @@ from roastery.plans.ingest import typed_operational
 from roastery.plans.layout import Warehouse
 from roastery.plans.rewrite import days_of, finish_rewrites, rewrite_days
 from roastery.plans.stage import read_staging, staged_spec
+from roastery.plans.totals import refresh_totals
 from roastery.schemas import EVENT_DATE, RAW_TABLES, STAR_TABLES, TableSpec
 from roastery.session import run_folder, use_utc
 from roastery.sources.csv import read_csv, write_csv
@@ -72,7 +73,7 @@ def replace_drops(spark: SparkSession, wh: Warehouse, corrected: DataFrame, hour
             rewrite_days(spark, path, rows, spec.time_col, days)
         sold = [d for d in days if d is not None]
         rewrite_days(spark, wh.star("fact_sales"), models.fact_sales(rows, menu), "transaction_date", sold)
-        star.build_marts(spark, wh)
+        star.build_marts(spark, wh, sales=refresh_totals(spark, wh))
     return (reached.join(before, "sale_date", "left").join(summary("after"), "sale_date", "left")
             .select("sale_date", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("lines_before", "lines_after")),
                     "revenue_before", "revenue_after"))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from roastery.__main__ import main
 from roastery.functions.times import parse_time
 from roastery.operators import history, marts, models, quality, ratings, sales
-from roastery.plans import runs, star, validate
+from roastery.plans import runs, star, totals, validate
 from roastery.plans.layout import Warehouse
+from roastery.schemas import STAR_TABLES
 from roastery.sources import tables
 from roastery.sources.csv import write_csv
 from tests.conftest import data_dir
@@ -47,6 +48,33 @@ def test_catching_up_in_steps_equals_one_full_refresh(spark, scratch_dir):
     assert spark.read.parquet(Warehouse(path).table("load_log")).count() == 3
 
 
+def test_reports_follow_from_totals_of_the_days_that_changed(spark, scratch_dir, monkeypatch):
+    at = [dt.datetime(2024, 3, day, 10) for day in (5, 5, 6, 31)]
+    fact = spark.createDataFrame([(i, t, i % 2, 7 + i % 2, Decimal("2.00"), i, Decimal(2 * i) if i else None) for i, t in enumerate(at)],
+                                 STAR_TABLES["fact_sales"].schema)
+    wh = Warehouse(scratch_dir)
+    tables.write_partitioned(fact, wh.star("fact_sales"), "transaction_date")
+    stores = spark.createDataFrame([(0, "a", at[0]), (1, "b", at[0]), (1, "c", at[0])], STAR_TABLES["dim_store"].schema)
+    products = spark.createDataFrame([(7, "x", "y", "one", None, None), (8, "x", "y", "two", None, None)], STAR_TABLES["dim_product"].schema)
+    read = []
+    whole_totals = totals.day_totals
+    monkeypatch.setattr(totals, "day_totals", lambda df: read.append(df.select("event_date").distinct().count()) or whole_totals(df))
+
+    def check(now):
+        found = totals.refresh_totals(spark, wh)
+        for build, names in ((marts.revenue_by_store, stores), (marts.revenue_by_store_month, stores), (marts.top_products, products)):
+            assert build(found, names).collect() == build(now, names).collect()
+
+    check(fact)
+    more = fact.where("transaction_id = 2")
+    tables.write_partitioned(more, wh.star("fact_sales"), "transaction_date", "append")
+    check(fact.unionByName(more))
+    tables.write_partitioned(more.limit(0), wh.star("fact_sales"), "transaction_date", "replace_days", [dt.date(2024, 3, 6)])
+    check(fact.where("transaction_id <> 2"))
+    check(fact.where("transaction_id <> 2"))
+    assert read == [3, 1, 0]  # days read: all, the one with more rows, none for the one emptied
+
+
 def test_lost_row_counts_do_not_empty_days(spark, scratch_dir, monkeypatch):
     day = dt.date(2024, 3, 5)
     rows = spark.createDataFrame([(1, dt.datetime(2024, 3, 5, 8))], "id long, t timestamp")
