@@ -1,8 +1,8 @@
 """Allow and block rules on URLs, matched by hashed host-suffix and path-prefix expressions.
 
 A rule names a host and the start of a path. Each distinct URL is expanded
-into every suffix of its host combined with the path prefixes of the lengths
-that rules have. Expressions and rules meet in an equi-join on a short hash
+into the suffixes of its host with as many labels as some rule has, combined
+with the path prefixes of the lengths that rules have. Expressions and rules meet in an equi-join on a short hash
 prefix; the full digest then confirms the match, and the longest matching
 rule decides.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-MAX_LENGTHS = 10_000
 HOST_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -48,11 +47,13 @@ def prefix(full: Column) -> Column:
     return F.substring(full, 1, 8)
 
 
-def host_suffixes(host: Column) -> Column:
-    """A host and all its parent domains."""
-    labels = F.split(host, r"\.", -1)
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
-                       lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def labels(host: Column) -> Column:
+    return F.split(host, r"\.", -1)
+
+
+def up_to(sizes: list[int], most: Column) -> Column:
+    """An array of those of ``sizes`` that are at most ``most``."""
+    return F.filter(F.from_json(F.lit(str(sorted(sizes))), "array<int>"), lambda n: n <= most)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -63,17 +64,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     that no rule fits, null URLs among them, get ``default``. Pages are
     judged by host and path alone, so repeated rows and ids stay.
     """
-    lengths = [r[0] for r in rules.select(F.length("path")).distinct().limit(MAX_LENGTHS + 1).collect()]
-    if len(lengths) > MAX_LENGTHS:
-        raise ValueError(f"rules have more than {MAX_LENGTHS} different path lengths")
+    # However many rules there are, these sets are no larger than the longest of them.
+    depths, lengths = rules.agg(F.collect_set(F.size(labels(F.col("host")))), F.collect_set(F.length("path"))).first()
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     # Rules see no more of a path than the longest of them has.
     seen = F.substring("path", 1, max(lengths, default=0)).alias("start")
     keys = judged.select("host", seen).distinct().where("host <> ''")
-    own_lengths = F.filter(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), lambda n: n <= F.length("start"))
-    expressions = (keys.withColumn("suffix", F.explode(host_suffixes(F.col("host"))))
-                   .withColumn("n", F.explode(own_lengths))
+    expressions = (keys.withColumn("labels", labels(F.col("host")))
+                   .withColumn("depth", F.explode(up_to(depths, F.size("labels"))))
+                   .withColumn("suffix", F.array_join(F.slice("labels", -F.col("depth"), F.col("depth")), "."))
+                   .withColumn("n", F.explode(up_to(lengths, F.length("start"))))
                    .withColumn("full", digest(F.col("suffix"), F.expr("substring(start, 1, n)")))
                    .select("host", "start", "full", prefix(F.col("full")).alias("short")))
     hashed = (rules.withColumn("rule_full", digest(F.col("host"), F.col("path")))
