@@ -1,12 +1,14 @@
 """Near-duplicate embeddings by randomly rotated binary codes with correction factors.
 
-A vector is rotated at random and reduced to the signs of its components.
-The inner product of a vector with the signs of another, divided by the stored
-factor (how well the signs represent their own vector), is an unbiased
-estimate of the cosine, with a known spread. Signs of several rotations
-also place vectors into buckets, so that similar ones meet. Inside a
-bucket, only pairs whose upper confidence bound reaches the threshold are
-computed exactly, in double precision.
+A vector is rotated at random and reduced to the signs of its components,
+which are stored as one bit each beside a factor: how well the signs represent
+their own vector. The inner product of another vector with the signs, divided
+by the factor, is an unbiased estimate of the cosine, with a known spread.
+Signs of several rotations also place vectors into buckets, so that similar
+ones meet. Inside a bucket, only pairs whose upper confidence bound reaches the
+threshold are computed exactly, in double precision. Vectors travel with their
+codes: among near copies almost every pair needs them, and a list of such pairs
+would grow with the square of the group.
 
 Equal vectors with equal labels form one class with a weight. Buckets too
 large for one task are cut into parts, and each pair of parts meets once. A
@@ -62,14 +64,20 @@ def normed(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of all unit vectors of ``a`` and ``b`` with a cosine at the threshold or above."""
+def encoded(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signs of each rotated unit vector, eight to a byte, and its correction factor."""
+    turned = unit @ rotations(1, unit.shape[1])[0]
+    return np.packbits(turned > 0, axis=1), np.maximum(np.abs(turned).sum(axis=1) / math.sqrt(unit.shape[1]), 1e-9)
+
+
+def close_pairs(a: np.ndarray, b: np.ndarray, bits: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (i, j) of all unit vectors of ``a`` and ``b`` with a cosine at the threshold or above.
+
+    ``bits`` and ``factor`` are the stored codes of ``b``.
+    """
     dims = a.shape[1]
-    turn = rotations(1, dims)[0]
-    turned_a, turned_b = a @ turn, b @ turn
-    signs = np.where(turned_b > 0, 1.0, -1.0) / math.sqrt(dims)
-    factor = np.maximum((turned_b * signs).sum(axis=1), 1e-9)
-    estimate = (turned_a @ signs.T) / factor
+    signs = (np.unpackbits(bits, axis=1, count=dims) * 2.0 - 1) / math.sqrt(dims)
+    estimate = (a @ rotations(1, dims)[0] @ signs.T) / factor
     spread = np.sqrt(np.maximum(0.0, 1 - factor**2)) / factor / math.sqrt(max(1, dims - 1))
     i, j = np.nonzero(estimate + DEVIATIONS * spread >= THRESHOLD)
     exact = np.einsum("nd,nd->n", a[i], b[j]) >= THRESHOLD
@@ -96,11 +104,13 @@ def linked_members(members: DataFrame, bits: int) -> DataFrame:
             rotation, pair = group.column("rotation")[0].as_py(), group.column("pair")[0].as_py()
             nodes, weights = group.column("node").to_numpy(), group.column("weight").to_numpy()
             unit = normed(np.array(group.column("vector").to_pylist(), np.float64))
+            signs = np.frombuffer(b"".join(group.column("signs").to_pylist()), np.uint8).reshape(len(unit), -1)
+            factor = group.column("factor").to_numpy()
             part = group.column("part").to_numpy()
             one, other = (np.flatnonzero(part == p) for p in map(int, pair.split("-")))
             if len(one) == 0 or len(other) == 0:
                 continue
-            i, j = close_pairs(unit[one], unit[other])
+            i, j = close_pairs(unit[one], unit[other], signs[other], factor[other])
             i, j = one[i], other[j]
             keep = i < j if one[0] == other[0] else np.ones(len(i), bool)
             i, j = i[keep], j[keep]
@@ -120,7 +130,7 @@ def linked_members(members: DataFrame, bits: int) -> DataFrame:
                 ["node", "links", "root"])
 
     return (members.repartition("rotation", "bucket", "pair").sortWithinPartitions("rotation", "bucket", "pair")
-            .select("rotation", "bucket", "pair", "part", "node", "weight", "vector")
+            .select("rotation", "bucket", "pair", "part", "node", "weight", "vector", "signs", "factor")
             .mapInArrow(run, "node long, links long, root long"))
 
 
@@ -130,16 +140,22 @@ def in_buckets(classes: DataFrame, tables: int, bits: int, part: int) -> DataFra
     def run(vectors: pa.Array) -> pa.Array:
         own = vectors.to_pylist()
         dims = np.array([len(v) for v in own])
-        out = np.zeros((len(own), tables), np.int64)
+        out, signs, factor = np.zeros((len(own), tables), np.int64), np.empty(len(own), object), np.zeros(len(own))
         for n in set(dims.tolist()):
             at = np.flatnonzero(dims == n)
-            out[at] = codes(normed(np.array([own[i] for i in at], np.float64)), tables, bits)
-        return pa.array(list(out), pa.list_(pa.int64()))
+            unit = normed(np.array([own[i] for i in at], np.float64))
+            out[at] = codes(unit, tables, bits)
+            packed, factor[at] = encoded(unit)
+            signs[at] = [row.tobytes() for row in packed]
+        return pa.StructArray.from_arrays(
+            [pa.array(list(out), pa.list_(pa.int64())), pa.array(signs, pa.binary()), pa.array(factor)],
+            ["codes", "signs", "factor"])
 
     run.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
-    code = F.arrow_udf(run, "array<long>").asNondeterministic()
-    rows = (classes.withColumn("codes", code("vector"))
-            .select("node", "weight", "vector", "label", F.posexplode("codes").alias("rotation", "code"))
+    code = F.arrow_udf(run, "codes array<long>, signs binary, factor double").asNondeterministic()
+    rows = (classes.withColumn("coded", code("vector"))
+            .select("node", "weight", "vector", "label", "coded.signs", "coded.factor",
+                    F.posexplode("coded.codes").alias("rotation", "code"))
             .withColumn("bucket", F.xxhash64("label", "code", F.size("vector"))))
     sizes = rows.groupBy("rotation", "bucket").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / part).cast("int")
