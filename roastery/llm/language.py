@@ -66,8 +66,15 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return out[keep], np.bincount(owner[keep], minlength=len(texts))
 
 
+def pieces(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in steps of ``SLICE_BYTES`` characters each, so that a very long one is never cut into n-grams whole."""
+    texts = [t or "" for t in texts]
+    for start in range(0, max(1, *map(len, texts)), SLICE_BYTES):
+        yield [t[start:start + SLICE_BYTES] for t in texts]
+
+
 def bin_counts(docs: DataFrame) -> DataFrame:
-    """For each ``lang``: how many documents and n-grams of each bin its texts have.
+    """For each ``lang``: how many n-grams of each bin its texts have.
 
     Each task adds up what it reads and sends one row per language.
     """
@@ -79,12 +86,12 @@ def bin_counts(docs: DataFrame) -> DataFrame:
             for part in slices(batch.column(0), SLICE_BYTES):
                 langs = np.array(batch.column(1).slice(first, len(part)).to_pylist(), object)
                 first += len(part)
-                bins, n = grams(part.to_pylist())
-                owner = np.repeat(langs, n)
-                for lang in set(langs):
-                    own = total.setdefault(lang, np.zeros(BINS + 1))
-                    own[0] += np.count_nonzero(langs == lang)
-                    own[1:] += np.bincount(bins[owner == lang].ravel(), minlength=BINS)
+                for piece in pieces(part.to_pylist()):
+                    bins, n = grams(piece)
+                    owner = np.repeat(langs, n)
+                    for lang in set(langs):
+                        own = total.setdefault(lang, np.zeros(BINS))
+                        own += np.bincount(bins[owner == lang].ravel(), minlength=BINS)
         for lang, own in total.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang]), pa.array([own.tolist()], pa.list_(pa.float64()))], ["lang", "counts"])
@@ -95,35 +102,47 @@ def bin_counts(docs: DataFrame) -> DataFrame:
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """The languages and their log probabilities: the prior in row 0, then one row per bin.
 
-    Learns from about ``sample_documents`` documents, chosen by a hash of
-    their id, or from all if there are fewer. Rows without a text or a
-    language are passed over. More than ``MAX_LANGUAGES`` languages raise an
-    error, which bounds the matrix.
+    Each language has an equal part of ``sample_documents``. It learns from
+    about as many documents, chosen by a hash of their id, or from all it has
+    if they are fewer, so rare languages are learnt at any size of the corpus.
+    The prior counts all documents. Rows without a text or a language are
+    passed over. More than ``MAX_LANGUAGES`` languages raise an error, which
+    bounds the matrix.
     """
     labelled = docs.where("text is not null and lang is not null")
-    share = min(1.0, sample_documents / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages: is this column a language?")
+    shares = docs.sparkSession.createDataFrame(
+        [(lang, sample_documents / len(sizes) / n) for lang, n in sizes.items()], "lang string, share double")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chosen = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(place < F.col("share"))
     per_bin = (bin_counts(chosen.repartition(SAMPLE_PARTITIONS)).select("lang", F.posexplode("counts").alias("bin", "n"))
                .groupBy("lang", "bin").agg(F.sum("n").alias("n"))
                .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("bin", "n"))).alias("counts"))
                .select("lang", F.col("counts.n").alias("counts")))
-    rows = sorted(per_bin.limit(MAX_LANGUAGES + 1).collect())
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages: is this column a language?")
-    counts = np.array([r["counts"] for r in rows]).reshape(len(rows), BINS + 1).T
-    smooth = counts[1:] + 0.5
-    prior = np.log(counts[:1] / max(1.0, counts[0].sum()))
-    return [r["lang"] for r in rows], np.vstack([prior, np.log(smooth / smooth.sum(axis=0))])
+    rows = sorted(per_bin.collect())  # one for each language
+    languages = [r["lang"] for r in rows]
+    smooth = np.array([r["counts"] for r in rows]).reshape(len(rows), BINS).T + 0.5
+    prior = np.log([[sizes[lang] / sum(sizes.values()) for lang in languages]])
+    return languages, np.vstack([prior, np.log(smooth / smooth.sum(axis=0))])
 
 
 def posteriors(texts: list[str | None], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best language of each text (-1: no letter) and its posterior probability."""
-    bins, n = grams(texts)
     best, score = np.full(len(texts), -1), np.zeros(len(texts))
-    full = np.flatnonzero(n)
+    total, known = np.tile(weights[0], (len(texts), 1)), np.zeros(len(texts), bool)
+    for piece in pieces(texts):
+        bins, n = grams(piece)
+        full = np.flatnonzero(n)
+        if len(full):
+            known[full] = True
+            starts = (np.cumsum(n) - n)[full]
+            for i, w in enumerate(weights.T):
+                total[full, i] += np.add.reduceat(w[1:][bins].sum(axis=1), starts)
+    full = np.flatnonzero(known)
     if len(full) and weights.shape[1]:
-        starts = (np.cumsum(n) - n)[full]
-        total = np.column_stack([np.add.reduceat(w[1:][bins].sum(axis=1), starts) + w[0] for w in weights.T])
+        total = total[full]
         best[full] = total.argmax(axis=1)
         score[full] = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
     return best, score

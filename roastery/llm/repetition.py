@@ -22,67 +22,71 @@ SPACES = " \t\n\v\f\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "n_covered_words", "longest_repeat")
 WINDOW = 3
+HEAD = 4
 SLICE_BYTES = 1 << 20  # of text in one suffix array, which takes some 50 times as much memory
 
 
-def prefix_ranks(ids: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... words (prefix doubling).
+def suffix_ranks(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The place of each suffix in sorted order, by prefix doubling.
 
     ``ids`` are the word numbers of several texts in a row, no number shared
     by two texts; ``ends`` has the end of each position's text. A rank is the
-    place at which the group of equal prefixes starts in sorted order, so a
-    step re-sorts only the groups that still have two members or more.
+    place at which the group of equal prefixes starts, so a step re-sorts
+    only the groups that still have two members or more.
     """
     n = len(ids)
     order = np.argsort(ids, kind="stable")
-    first = np.empty(n, bool)
-    first[:1] = True
-    first[1:] = ids[order][1:] != ids[order][:-1]
+    first = np.append(True, ids[order][1:] != ids[order][:-1])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(first, np.arange(n), 0))
-    levels, length = [rank], 1
-    active = order[~(first & np.append(first[1:], True))]
+    active, length = order[~(first & np.append(first[1:], True))], 1
     while len(active):
         beyond = active + length
-        follow = np.where(beyond < ends[active], rank[np.minimum(beyond, n - 1)] + 1, 0)
-        key = rank[active] * (n + 1) + follow
+        key = np.where(beyond < ends[active], rank[np.minimum(beyond, n - 1)] + 1, 0)
+        key += rank[active] * (n + 1)
         by = np.argsort(key, kind="stable")
         key, active = key[by], active[by]
         old = rank[active]
         place = np.arange(len(active))
         starts = np.append(True, old[1:] != old[:-1])
         first = np.append(True, key[1:] != key[:-1])
-        shift = np.maximum.accumulate(np.where(first, place, 0)) - np.maximum.accumulate(np.where(starts, place, 0))
-        rank = rank.copy()
-        rank[active] = old + shift
-        levels.append(rank)
+        old += np.maximum.accumulate(np.where(first, place, 0))
+        old -= np.maximum.accumulate(np.where(starts, place, 0))
+        rank[active] = old
         active = active[~(first & np.append(first[1:], True))]
         length *= 2
-    return levels
+    return rank
 
 
 def longest_repeats(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each word, the length of the longest repeated substring that starts there.
 
-    That is the larger LCP of its suffix with the two neighbours in the suffix array.
+    That is the larger LCP of its suffix with the two neighbours in the suffix
+    array. The first ``HEAD`` words are compared for all suffixes at once. The
+    few that share them go on in text order: a suffix shares at most one word
+    less with its neighbour than the suffix before it, so all comparisons
+    together take time and memory in proportion to the text.
     """
     n = len(ids)
-    levels = prefix_ranks(ids, ends)
     suffixes = np.empty(n, np.int64)
-    suffixes[levels[-1]] = np.arange(n)
-    a, b = suffixes[:-1], suffixes[1:]
-    common = np.zeros(max(0, n - 1), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        # Only pairs that share their first words can share more of them.
-        few = levels[min(k, 2)]
-        at = np.flatnonzero((few[a] == few[b]) | (common > 0))
-        p, q = a[at] + common[at], b[at] + common[at]
-        inside = (p < n) & (q < n)
-        at, p, q = at[inside], p[inside], q[inside]
-        common[at[levels[k][p] == levels[k][q]]] += 1 << k
-    longest = np.zeros(n, np.int64)
-    longest[a] = common
-    longest[b] = np.maximum(longest[b], common)
+    suffixes[suffix_ranks(ids, ends)] = np.arange(n)
+    before = np.full(n, n)
+    before[suffixes[1:]] = suffixes[:-1]
+    padded = np.concatenate([ids, -1 - np.arange(HEAD + 1)])  # each differs from every other word
+    common = np.zeros(n, np.int64)
+    at = np.flatnonzero(before < n)
+    for k in range(HEAD):
+        at = at[padded[at + k] == padded[before[at] + k]]
+        common[at] += 1
+    word, shared, last, size = memoryview(padded), memoryview(common), -2, 0
+    for i, j in zip(map(int, at), map(int, before[at])):
+        size = max(HEAD, size - 1) if i == last + 1 else HEAD
+        while word[i + size] == word[j + size]:
+            size += 1
+        shared[i], last = size, i
+    longest = common.copy()
+    at = np.flatnonzero(before < n)
+    longest[before[at]] = np.maximum(longest[before[at]], common[at])
     return longest
 
 

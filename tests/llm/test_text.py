@@ -124,3 +124,27 @@ def test_languages_are_found_on_held_out_texts(spark, documents):
     assert found[900].lang_pred == found[901].lang_pred == "und" and found[None].lang_pred == "fr"
     nothing = language.identify_languages(documents(rows).withColumn("lang", F.lit(None).cast("string")))
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
+
+
+def test_rare_languages_are_learnt_from_small_samples(documents):
+    rows = [(i, f"hello there number {i} one", "en", "a") for i in range(2000)]
+    rows += [(i, f"žluťoučký kůň úpěl {i}", "cs", "a") for i in range(2000, 2010)]
+    languages, weights = language.train(documents(rows), sample_documents=40)
+    assert languages == ["cs", "en"] and np.allclose(np.exp(weights[0]), [10 / 2010, 2000 / 2010])
+    best, score = language.posteriors(["kůň", "hello", "7", None], weights)
+    assert best.tolist() == [0, 1, -1, -1] and score[2] == 0
+
+
+def test_very_long_texts_are_scored_in_pieces(documents, monkeypatch):
+    rows = [(1, "hello there " * 20, "en", "a"), (2, "kůň úpěl " * 20, "cs", "a")]
+    languages, weights = language.train(documents(rows))
+    text = ". " * 50 + "kůň hello there " * 9
+    whole = language.posteriors([text, "kůň"], weights)
+    monkeypatch.setattr(language, "SLICE_BYTES", 40)
+    cut = language.posteriors([text, "kůň"], weights)
+    assert whole[0].tolist() == cut[0].tolist() == [1, 0] and np.allclose(whole[1], cut[1], atol=0.01)
+
+
+def test_repeats_of_a_very_repetitive_text():
+    found = repetition.measure(["a b c " * 100_000], 10)
+    assert (found["n_covered_words"][0], found["longest_repeat"][0]) == (300_000, 299_997)
