@@ -9,11 +9,12 @@ and returns what the job reports or what it stored, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roastery.functions.scope import Scope
 from roastery.functions.times import as_date, parse_time
 from roastery.operators import models
-from roastery.plans import audit, extract, history_jobs, ingest, stage, star, validate
+from roastery.plans import audit, extract, history_jobs, ingest, stage, star, totals, validate
 from roastery.plans.concurrent import run_all
 from roastery.plans.layout import OperationalStore, Warehouse
 from roastery.reports import DEFAULT_AS_OF
@@ -112,6 +113,17 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return star.build_marts(spark, wh)
 
 
+def distinct_receipts_any_range(spark: SparkSession, root: str,
+                                lengths: tuple[int, ...] = (7, 28, 91, 364)) -> DataFrame:
+    """Estimated receipts of each store in the last 7, 28, 91 and 364 days of sales, from stored daily sketches."""
+    wh = new_warehouse(spark, "receipts")
+    star.build_star(spark, wh, stage_raw(spark, root, wh), Scope.full())
+    sketches = totals.refresh_receipt_sketches(spark, wh)
+    last = sketches.agg(F.to_date(F.max("transaction_date")).alias("last_day"))
+    ranges = last.select(F.explode(F.array(*map(F.lit, lengths))).alias("n"), "last_day")
+    return totals.distinct_receipts(sketches, ranges.withColumn("first_day", F.expr("date_sub(last_day, n - 1)")))
+
+
 def refresh(spark: SparkSession, sources: dict[str, DataFrame], wh: Warehouse,
             store: OperationalStore | None = None, full_load: bool = True,
             as_of: str | None = None, mode: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ neither losing nor repeating rows, and a run with nothing new adds nothing.
 
 * ``ingest_stream`` and ``fact_stream`` append typed rows to a Parquet file
   sink (the sink's commit log makes its content exactly-once).
+* ``resent_lines_stream`` does so without the copies of lines that are sent again.
 * ``revenue_by_hour_stream``, ``units_by_product_stream`` and
   ``rating_by_store_stream`` keep running aggregates in the state store and
   emit updated rows each micro-batch into a changelog table, one folder per
@@ -77,6 +78,23 @@ def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
     return _run(_trigger(writer, processing_time).start(sink), wait)
 
 
+def resent_lines_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, horizon: str = "7 days",
+                        max_files_per_trigger: int | None = None,
+                        processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
+    """Load every distinct sales line once, leaving out copies sent again within ``horizon``.
+
+    Lines are copies if all but their landing time is equal (NULL equals
+    NULL). The horizon runs from the time at which the stream first reads a
+    line, so no line is ever too late to be loaded, however old it is, and
+    the state holds only the lines read within the horizon.
+    """
+    rows = landing_stream(spark, landing, "receipts", max_files_per_trigger).drop("landed_at")
+    lines = (rows.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", horizon)
+             .dropDuplicatesWithinWatermark(rows.columns).drop("read_at"))
+    writer = lines.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _run(_trigger(writer, processing_time).start(sink), wait)
+
+
 def fact_stream(spark: SparkSession, landing: str, menu: DataFrame, sink: str, checkpoint: str,
                 max_files_per_trigger: int | None = None,
                 processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
