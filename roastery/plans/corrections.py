@@ -124,5 +124,5 @@ def _erase_from_extract(spark: SparkSession, path: str, spec: TableSpec, split)
     left = _stored(split(rows, "left_anti"), "extract-left")
     removed = before - left.count()
     if removed:
-        write_csv(left, path)
+        write_csv(left, path, "gzip")
     return before, removed

@@ -2,7 +2,8 @@
 
 A full extract writes ``<table>.csv``; a daily extract writes the day
 before the run date to ``<table>-<day>.csv``, header only when the day is
-empty. The day filter is evaluated where the rows live: pushed into the
+empty. The files are compressed (gzip), which Spark and most tools read as they
+are. The day filter is evaluated where the rows live: pushed into the
 Parquet scan or into the database's WHERE clause.
 """
 
@@ -27,7 +28,7 @@ def extract(spark: SparkSession, store: OperationalStore, tables: list[str],
     day = None if scope.is_full else scope.days[0]
     jobs = {
         name: (lambda name=name: write_csv(store.read(spark, RAW_TABLES[name], scope),
-                                           store.warehouse.extract(name, day)))
+                                           store.warehouse.extract(name, day), "gzip"))
         for name in tables
     }
     return spark.createDataFrame(run_all(jobs), SUMMARY)
