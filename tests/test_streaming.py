@@ -120,3 +120,19 @@ def test_compacted_changelog_gives_the_same_latest_values(spark, scratch_dir):
     jobs.compact_changelog(spark, log, snap, keys, values)  # compacting twice is safe
     again = jobs.latest_by_key(spark, log, keys, values, snap).collect()
     assert sorted(map(tuple, again), key=repr) == full
+
+
+def test_lines_seen_are_kept_on_disk(spark, scratch_dir):
+    """They may be more than fit into memory; other streams of the session keep its settings."""
+    _drop(spark, [_receipt(1, "05-03-2024 10:00:00"), _receipt(2, "05-03-2024 10:00:00")], f"{scratch_dir}/in/a", RECEIPTS.schema)
+    before = {key: spark.conf.get(key, None) for key in jobs.ON_DISK}
+    args = (spark, f"{scratch_dir}/in/*", f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint")
+    query = jobs.resent_lines_stream(*args)
+    state = query.lastProgress["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert {key: spark.conf.get(key, None) for key in jobs.ON_DISK} == before
+    # The first line is sent again after a restart, with a new one.
+    _drop(spark, [_receipt(1, "05-03-2024 10:00:00", landed=dt.datetime(2024, 3, 11)), _receipt(3, "05-03-2024 10:00:00")],
+          f"{scratch_dir}/in/b", RECEIPTS.schema)
+    jobs.resent_lines_stream(*args)
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch_dir}/sink").select("transaction_id").collect()) == [1, 2, 3]
