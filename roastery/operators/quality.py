@@ -66,11 +66,12 @@ def parsed_times(receipts: DataFrame) -> DataFrame:
 def dedupe_receipts(receipts: DataFrame) -> DataFrame:
     """One row per identical sale line (NULL equals NULL), the earliest landed copy.
 
-    A grouped aggregate with map-side combine: re-sent copies collapse inside
-    each task before the shuffle, however many copies one line has.
+    Few lines have copies, so the rows are shuffled before they are grouped.
+    Grouping them first would hold nearly every row of a file split in memory,
+    which are many millions where files compress well.
     """
     keys = ["transaction_id", "transaction_date", "store_id", "product_id", "transaction_qty"]
-    return receipts.groupBy(*keys).agg(
+    return receipts.repartition(*keys).groupBy(*keys).agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies")
     )
 

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roastery.operators import quality
 from roastery.operators.drivers import revenue_drivers
 from roastery.operators.labels import clean_locations
 from roastery.plans import compare, evolving
-from roastery.schemas import STAR_TABLES
+from roastery.schemas import RECEIPTS, STAR_TABLES
 from roastery.sources.csv import write_csv
 from roastery.sources.tables import write_partitioned
 
@@ -103,3 +104,13 @@ def test_revenue_drivers_by_hand(spark):
     assert found[2, "2024-02"][2:] == (0, 0, pytest.approx(14 / 6), 1.0)
     assert found[3, "2024-02"] == (Decimal("3.00"), Decimal("2.00"), Decimal("3.00"), Decimal("2.00"), None, None)
     assert revenue_drivers(sales.where(F.lit(False))).count() == 0
+
+
+def test_lines_are_shuffled_before_they_are_grouped(spark):
+    """Grouping a whole file split first would hold nearly all its lines in memory."""
+    landed = dt.datetime(2024, 3, 5, 11)
+    lines = quality.dedupe_receipts(
+        spark.createDataFrame([(1, "05-03-2024 10:00:00", 1, 10, None, landed)] * 2, RECEIPTS.schema))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")  # the input comes last
+    assert [tuple(r) for r in lines.collect()] == [(1, "05-03-2024 10:00:00", 1, 10, None, landed, 2)]
