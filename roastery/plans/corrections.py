@@ -119,7 +119,7 @@ def erase_reviewers(spark: SparkSession, wh: Warehouse, requests: DataFrame) ->
 
 def _erase_from_extract(spark: SparkSession, path: str, spec: TableSpec, split) -> tuple[int, int]:
     """Rewrite a CSV snapshot without the rows to remove; return its rows before and those removed."""
-    rows = read_csv(spark, path, spec)
+    rows = read_csv(spark, path, spec, multiline=True)
     before = rows.count()
     left = _stored(split(rows, "left_anti"), "extract-left")
     removed = before - left.count()

@@ -2,13 +2,19 @@
 
 import datetime as dt
 import decimal
+import glob
 import os
 import uuid
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from roastery.functions.scope import Scope
+from roastery.plans import stage
+from roastery.plans.layout import Warehouse
+from roastery.plans.stage import staged_spec
 from roastery.schemas import EVENT_DATE, FACT_SALES, MENU, RECEIPTS
+from roastery.session import use_utc
 from roastery.sources import jdbc
 from roastery.sources.csv import infer_csv_schema, read_csv, write_csv
 from roastery.sources.tables import (
@@ -134,3 +140,20 @@ def test_partition_modes(spark, scratch_dir):
     assert len(days()) == 5
     write_partitioned(new, path, "transaction_date", "replace")
     assert days() == [d[1], d[1]]
+
+
+def test_stored_times_have_minima_by_which_scans_skip_rows(spark, scratch_dir):
+    use_utc(spark)
+    path = f"{scratch_dir}/times"
+    spark.sql("select timestamp'2024-03-05 08:00:00' as t").coalesce(1).write.parquet(path)
+    (file,) = glob.glob(f"{path}/*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).statistics.has_min_max
+
+
+def test_staged_text_keeps_its_line_breaks(spark, scratch_dir):
+    wh = Warehouse(scratch_dir)
+    rows = [(1, "made up\nfor the test", None), (2, "two", None)]
+    outlets = spark.createDataFrame(rows, staged_spec("outlets").schema)
+    write_csv(outlets, wh.extract("outlets"), "gzip")
+    stage.stage(spark, wh, ["outlets"])
+    assert sorted(map(tuple, stage.read_staging(spark, wh, "outlets").collect())) == rows
