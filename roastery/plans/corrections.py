@@ -59,19 +59,18 @@ def replace_drops(spark: SparkSession, wh: Warehouse, corrected: DataFrame, hour
     new = typed_operational(corrected.where(in_drops(hours)), RAW_TABLES["receipts"])
     both = _stored(old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True))), "drops")
     days = days_of(both, spec.time_col)
+    sold = [d for d in days if d is not None]
     reached = models.fact_sales(both, menu).select(F.to_date("transaction_date").alias("sale_date")).distinct()
 
     def summary(suffix: str) -> DataFrame:
-        return star.daily_fact_summary(spark, wh).select(
+        return star.daily_fact_summary(spark, wh).where(F.col("sale_date").isin(sold)).select(
             "sale_date", F.col("lines").alias(f"lines_{suffix}"), F.col("revenue").alias(f"revenue_{suffix}"))
 
     before = _stored(summary("before"), "fact-days")
     if days:
         kept = staged.where(on_days(days)).where(~in_drops(hours)).drop(EVENT_DATE)
-        rows = _stored(kept.unionByName(both.where("is_new").drop("is_new")), "corrected-days")
-        for path in (wh.operational("receipts"), wh.staging("receipts")):
-            rewrite_days(spark, path, rows, spec.time_col, days)
-        sold = [d for d in days if d is not None]
+        rows = rewrite_days(spark, wh.operational("receipts"), kept.unionByName(both.where("is_new").drop("is_new")),
+                            spec.time_col, days, wh.staging("receipts"))
         rewrite_days(spark, wh.star("fact_sales"), models.fact_sales(rows, menu), "transaction_date", sold)
         star.build_marts(spark, wh, sales=refresh_totals(spark, wh))
     return (reached.join(before, "sale_date", "left").join(summary("after"), "sale_date", "left")
